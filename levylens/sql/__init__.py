@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+
+Each ``<query>.sql`` file reads the input tables as views named after them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return dict(sorted(out.items()))
