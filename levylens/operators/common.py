@@ -15,15 +15,22 @@ from ..functions import col_of
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap; a larger
-    side is returned unhinted and joined by shuffle.
+    side is returned unhinted and joined by shuffle. The verdict is remembered
+    per application and plan, so a dimension reused by several jobs is counted once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def distinct_parcels(parcel_years: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -110,10 +117,14 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name:
     pos = global_positions(df, [*[F.col(c).asc_nulls_first() for c in by], *order])
     if not by:
         return pos.withColumn(name, F.col("_grank").cast("int")).drop("_grank")
-    starts = pos.groupBy(*by).agg(F.min("_grank").alias("_start"))
-    joined = pos.join(starts, [pos[c].eqNullSafe(starts[c]) for c in by])
-    cols = [pos[c] for c in df.columns]
-    return joined.select(*cols, (F.col("_grank") - F.col("_start") + 1).cast("int").alias(name))
+    starts = pos.groupBy(*by).agg(F.min("_grank").alias("_start")).select(
+        *[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)], "_start")
+    cond = None
+    for i, c in enumerate(by):
+        term = F.col(c).eqNullSafe(F.col(f"_by_{i}"))
+        cond = term if cond is None else (cond & term)
+    joined = pos.join(starts, cond)
+    return joined.select(*df.columns, (F.col("_grank") - F.col("_start") + 1).cast("int").alias(name))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],

@@ -87,9 +87,9 @@ def composition(panel: DataFrame) -> DataFrame:
         F.count_if(F.col("in_tif") == 1).cast("double").alias("tif_pins"),
         sum0d("tax_bill_total").alias("revenue"))
     long = out.unpivot(["prop_type", "status"], list(COMPOSITION_MEASURES), "measure", "value")
-    totals = long.groupBy("prop_type", "measure").agg(F.sum("value").alias("_total"))
-    res = long.join(totals, [long.prop_type.eqNullSafe(totals.prop_type), long.measure == totals.measure]) \
-        .select(long.prop_type, "status", long.measure, "value", "_total")
+    totals = long.groupBy("prop_type", "measure").agg(F.sum("value").alias("_total")).select(
+        F.col("prop_type").alias("_pt"), F.col("measure").alias("_m"), "_total")
+    res = long.join(totals, F.col("prop_type").eqNullSafe(F.col("_pt")) & (F.col("measure") == F.col("_m")))
     return res.select("prop_type", "status", "measure", "value",
                       F.when(F.col("_total") != 0, safe_div("value", "_total")).alias("share"))
 

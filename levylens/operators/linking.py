@@ -39,11 +39,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        neigh = both.join(labels.withColumnsRenamed({"node": "dst", "label": "_nl"}), "dst").groupBy("src").agg(
+        neigh = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst").groupBy("src").agg(
             F.min("_nl").alias("_m"))
         step = labels.join(neigh.withColumnRenamed("src", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("_m", "label")).alias("label"))
-        hop = step.join(step.withColumnsRenamed({"node": "label", "label": "_ll"}), "label", "left").select(
+        hop = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left").select(
             "node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
         hop = hop.checkpoint(eager=True)
         changed = hop.join(labels.withColumnRenamed("label", "_old"), "node").where(
