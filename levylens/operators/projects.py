@@ -139,13 +139,18 @@ def latest_appeal(appeal_filings: DataFrame) -> DataFrame:
 
 
 def latest_sale(deed_transfers: DataFrame) -> DataFrame:
-    """For classes 400-899: newest deed per pin, buyer, sale count and incentive share."""
+    """For classes 400-899: newest deed per pin, buyer, sale count and incentive share.
+
+    Newest is the greatest year, then document number; rows of one deed that
+    differ only in the buyer's spelling are settled by a null buyer first, then
+    the greatest text, so the pick never depends on row order.
+    """
     lo, hi = RULES.cohort_range
     ilo, ihi = RULES.incentive_range
     df = deed_transfers.distinct().withColumn("class_num", class_num("class"))
     df = df.where(between_range("class_num", lo, hi))
     agg = df.groupBy("pin").agg(
-        *latest_by(["pin"], [F.col("year"), F.col("sale_document_num")],
+        *latest_by(["pin"], [F.col("year"), F.col("sale_document_num"), nulls_first_desc("sale_buyer_name")],
                    ["sale_document_num", "sale_buyer_name", "year"]),
         F.count(F.lit(1)).alias("sales"),
         F.avg(between_range("class_num", ilo, ihi).cast("double")).alias("incentive_share"))

@@ -1,16 +1,45 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
 
 Each ``<query>.sql`` file reads the input tables as views named after them.
+Files starting with ``_`` are shared fragments: ``{panel}`` is the decomposed
+parcel-year panel, ``{sums_place}`` and ``{sums_county}`` the scenario sums per
+municipality and for the county, ``{worksheets}`` the cleaned worksheet rows,
+their keys, tokens and the crosswalk.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+COUNTY_ROWS = (", ('noCommercInc', nocom), ('noIndustInc', noind), ('noC6', noc6), ('noC7', noc7), "
+               "('noC8', noc8)")
+
+
+def _fragment(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text()
+
+
+def _sums(place: bool) -> str:
+    text = _fragment("_scenario_sums.sql")
+    parts = {
+        "{group_cols}": "place," if place else "",
+        "{where}": "AND place <> 'Unincorporated'" if place else "",
+        "{group_by}": "GROUP BY place" if place else "",
+        "{county_rows}": "" if place else COUNTY_ROWS,
+    }
+    for key, value in parts.items():
+        text = text.replace(key, value)
+    return text
+
 
 def reference_sql() -> dict[str, str]:
+    pieces = {"{panel}": _fragment("_panel.sql"), "{sums_place}": _sums(True), "{sums_county}": _sums(False),
+              "{worksheets}": _fragment("_worksheets.sql")}
     out = {}
     for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
+        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
+            text = entry.read_text()
+            for key, value in pieces.items():
+                text = text.replace(key, value)
+            out[entry.name[:-4]] = text
     return dict(sorted(out.items()))

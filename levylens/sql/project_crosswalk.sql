@@ -1,0 +1,2 @@
+WITH {worksheets}
+SELECT keypin, pin, tax_year FROM xw
