@@ -38,7 +38,15 @@ def between_range(c, lo: int, hi: int) -> Column:
 
 
 def in_ranges(c, ranges) -> Column:
-    """Membership in a union of inclusive integer ranges; NULL input gives False."""
+    """Membership in a union of inclusive integer ranges; NULL input gives False.
+
+    For a column name the test is built as one SQL expression, which keeps the
+    plan identical while avoiding one client call per range.
+    """
+    if isinstance(c, str):
+        name = f"`{c}`"
+        terms = " OR ".join(f"({name} BETWEEN {lo} AND {hi})" for lo, hi in ranges)
+        return F.expr(f"coalesce({terms}, false)")
     c = col_of(c)
     cond = reduce(lambda a, b: a | b, [between_range(c, lo, hi) for lo, hi in ranges])
     return F.coalesce(cond, F.lit(False))
@@ -69,17 +77,16 @@ def is_class2(cn="class_num") -> Column:
 
 
 def prop_type(cn="class_num") -> Column:
-    cn = col_of(cn)
     return (F.when(in_ranges(cn, RULES.commercial), F.lit("Commercial"))
             .when(in_ranges(cn, RULES.industrial), F.lit("Industrial")))
 
 
 def class_group(cls="class", cn="class_num") -> Column:
     """5A/8A commercial, 5B/8B industrial, 7A below 742, 7B from 742, else the first character."""
-    cls, cn = col_of(cls), col_of(cn)
-    first = F.substring(cls, 1, 1)
     commercial = in_ranges(cn, RULES.commercial)
     industrial = in_ranges(cn, RULES.industrial)
+    cls, cn = col_of(cls), col_of(cn)
+    first = F.substring(cls, 1, 1)
     five_or_eight = first.isin("5", "8") & cn.isNotNull()
     return (F.when(five_or_eight & commercial, F.concat(first, F.lit("A")))
             .when(five_or_eight & industrial, F.concat(first, F.lit("B")))

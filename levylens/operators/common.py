@@ -36,15 +36,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def distinct_parcels(parcel_years: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (year, pin).
 
-    Rows sharing (pin, year) are exact copies, so de-duplicating on the key equals
-    ``distinct()`` while hashing only two columns. Pruning to ``columns`` first
-    keeps the shuffle narrow.
+    Rows sharing (pin, year) are exact copies, so ``distinct()`` over the pruned
+    columns leaves one row per key. It plans as a hash aggregate with map-side
+    de-duplication (a key-only ``dropDuplicates`` would carry the other columns
+    through ``first`` and fall back to a sort-based aggregate). Pruning to
+    ``columns`` first keeps the shuffle narrow.
     """
     df = parcel_years
     if columns is not None:
         keep = list(dict.fromkeys(["year", "pin", *columns]))
         df = df.select(*keep)
-    return df.dropDuplicates(["year", "pin"])
+    return df.distinct()
 
 
 def latest_by(group: Sequence[str], order: Sequence[Column], fields: Sequence[str]) -> list[Column]:

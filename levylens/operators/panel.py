@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import RULES
-from ..functions import (bool_int, class_group, class_num, in_ranges, is_class2, is_incentive,
-                         is_residential, prop_type, row_sum, safe_div)
+from ..functions import (bool_int, class_group, class_num, is_class2, is_incentive, is_residential,
+                         prop_type, row_sum, safe_div)
 from ..sources.schemas import EXEMPTION_COLUMNS
 from ..sources.tables import Tables
 from .common import bounded_broadcast, distinct_parcels
@@ -139,67 +139,77 @@ def attach_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
     return out.withColumn("place", F.coalesce(F.col("clean_name"), F.lit("Unincorporated")))
 
 
-def decompose(df: DataFrame) -> DataFrame:
-    """Value decomposition in equalized value (EAV).
+def decomposition_columns(cols: dict | None = None) -> dict[str, F.Column]:
+    """Value decomposition in equalized value (EAV), as named Column expressions.
 
-    Needs e, tax_code_rate (percent), tif_share, loa, class_num, av_clerk,
-    tax_bill_total and the exemption columns. NULL inputs and zero divisors give
-    NULL, as the billing arithmetic is undefined there.
+    Needs e, tax_code_rate (percent), tif_share, loa, class_num, class2,
+    incentive, av_clerk, tax_bill_total and the exemption columns. NULL inputs
+    and zero divisors give NULL, as the billing arithmetic is undefined there.
+    The expressions refer to each other directly, so the whole decomposition is
+    one projection.
     """
-    e, bill, p, loa = F.col("e"), F.col("tax_bill_total"), F.col("tif_share"), F.col("loa")
-    r = F.col("tax_code_rate") / 100
-    cn = F.col("class_num")
-    df = df.withColumns({
-        "r": r,
-        "raw_exe": row_sum(EXEMPTION_COLUMNS).cast("double"),
-        "eq_av": F.col("av_clerk") * e,
-    })
-    raw, eq_av = F.col("raw_exe"), F.col("eq_av")
+    c = cols or {}
+
+    def col(name):
+        return c.get(name, F.col(name))
+
+    e, bill, p, loa = col("e"), col("tax_bill_total"), col("tif_share"), col("loa")
+    r = col("tax_code_rate") / 100
+    raw = row_sum([col(x) for x in EXEMPTION_COLUMNS]).cast("double")
+    eq_av = col("av_clerk") * e
     old = F.when(raw.isNotNull() & eq_av.isNotNull(), F.least(raw, eq_av))
-    df = df.withColumn("exe_total_old", old)
-    taxed_old = eq_av - F.col("exe_total_old")
-    flagged = (taxed_old > RULES.zero_bill_exemption_floor) & (bill == 0) & (F.col("class2") == 1)
-    missing = F.when(flagged, taxed_old).when(~flagged, F.lit(0.0))
-    df = df.withColumn("exe_total_adj", raw + missing)
-    pre = eq_av * F.col("r") - F.col("exe_total_adj") * F.col("r")
-    total_taxed = safe_div(bill, F.col("r"))
-    df = df.withColumns({
-        "tax_amt_pre_exe": eq_av * F.col("r"),
+    taxed_old = eq_av - old
+    flagged = (taxed_old > RULES.zero_bill_exemption_floor) & (bill == 0) & (col("class2") == 1)
+    exe_total_adj = raw + F.when(flagged, taxed_old).when(~flagged, F.lit(0.0))
+    pre = eq_av * r - exe_total_adj * r
+    total_taxed = safe_div(bill, r)
+    taxed = total_taxed * (1 - p)
+    increment = total_taxed * p
+    gap = F.when(col("incentive") == 1, safe_div(taxed, loa) * RULES.full_loa - taxed).otherwise(F.lit(0.0))
+    untaxable = F.when(col("class_num") == 239, eq_av - taxed).otherwise(exe_total_adj + increment + gap)
+    return {
+        "r": r, "raw_exe": raw, "eq_av": eq_av, "exe_total_old": old, "exe_total_adj": exe_total_adj,
+        "tax_amt_pre_exe": eq_av * r,
         "tax_amt_post_exe": F.when(pre.isNotNull(), F.greatest(pre, F.lit(0.0))),
-        "taxed_eav": total_taxed * (1 - p),
-        "increment_eav": total_taxed * p,
+        "taxed_eav": taxed, "increment_eav": increment,
         "zero_bill": F.when(bill.isNotNull(), (bill == 0).cast("int")),
-    })
-    taxed = F.col("taxed_eav")
-    gap = F.when(F.col("incentive") == 1, safe_div(taxed, loa) * RULES.full_loa - taxed).otherwise(F.lit(0.0))
-    df = df.withColumns({
-        "final_tax_to_dist": taxed * F.col("r"),
-        "final_tax_to_tif": F.col("increment_eav") * F.col("r"),
-        "incentive_gap": gap,
-    })
-    untaxable = F.when(cn == 239, eq_av - taxed).otherwise(
-        F.col("exe_total_adj") + F.col("increment_eav") + F.col("incentive_gap"))
-    return df.withColumn("untaxable_value_eav", untaxable)
+        "final_tax_to_dist": taxed * r, "final_tax_to_tif": increment * r,
+        "incentive_gap": gap, "untaxable_value_eav": untaxable,
+    }
 
 
-def market_terms(df: DataFrame) -> DataFrame:
+def market_term_columns(d: dict[str, F.Column]) -> dict[str, F.Column]:
     """Taxed, exempt, increment and untaxable value as assessed (AV) and market value (FMV)."""
     e, loa = F.col("e"), F.col("loa")
     in_tif = F.col("in_tif") == 1
-    df = df.withColumns({
-        "taxed_av": safe_div("taxed_eav", e),
-        "fmv": F.coalesce(safe_div("av_clerk", loa), F.lit(0.0)),
-        "exempt_fmv": safe_div(safe_div("exe_total_adj", e), loa),
-        "untaxable_value_av": safe_div("untaxable_value_eav", e),
-    })
-    return df.withColumns({
-        "taxed_fmv": safe_div("taxed_av", loa),
-        "untaxable_value_fmv": safe_div("untaxable_value_av", loa),
-        "fmv_in_tif": F.when(in_tif, F.col("fmv")).otherwise(F.lit(0.0)),
-        "fmv_tif_increment": F.when(F.col("final_tax_to_tif") > 0,
-                                    safe_div(safe_div("increment_eav", e), loa)).otherwise(F.lit(0.0)),
-        "fmv_incents_in_tif": F.when((F.col("incentive") == 1) & in_tif, F.col("fmv")).otherwise(F.lit(0.0)),
-    })
+    fmv = F.coalesce(safe_div("av_clerk", loa), F.lit(0.0))
+    taxed_av = safe_div(d["taxed_eav"], e)
+    untaxable_av = safe_div(d["untaxable_value_eav"], e)
+    return {
+        "fmv": fmv, "taxed_av": taxed_av, "taxed_fmv": safe_div(taxed_av, loa),
+        "exempt_fmv": safe_div(safe_div(d["exe_total_adj"], e), loa),
+        "untaxable_value_av": untaxable_av, "untaxable_value_fmv": safe_div(untaxable_av, loa),
+        "fmv_in_tif": F.when(in_tif, fmv).otherwise(F.lit(0.0)),
+        "fmv_tif_increment": F.when(d["final_tax_to_tif"] > 0,
+                                    safe_div(safe_div(d["increment_eav"], e), loa)).otherwise(F.lit(0.0)),
+        "fmv_incents_in_tif": F.when((F.col("incentive") == 1) & in_tif, fmv).otherwise(F.lit(0.0)),
+    }
+
+
+def decompose(df: DataFrame) -> DataFrame:
+    return df.withColumns(decomposition_columns())
+
+
+def market_terms(df: DataFrame) -> DataFrame:
+    """Market-value columns from an already decomposed frame."""
+    names = ("taxed_eav", "untaxable_value_eav", "exe_total_adj", "final_tax_to_tif", "increment_eav")
+    return df.withColumns(market_term_columns({n: F.col(n) for n in names}))
+
+
+def decompose_with_market_terms(df: DataFrame) -> DataFrame:
+    """Decomposition and market terms in a single projection."""
+    d = decomposition_columns()
+    return df.withColumns({**d, **market_term_columns(d)})
 
 
 PANEL_INPUT_COLUMNS = ("class", "tax_code_num", "tax_bill_total", "av_mailed", "av_certified",
@@ -237,7 +247,7 @@ def measured_panel(t: Tables, year: int | None = None, years: tuple[int, int] |
         df = df.withColumns({"in_tif": F.lit(0), "tif_share": F.lit(0.0), "is_transit_tif": F.lit(0)})
     df = attach_levels(df, t.class_levels)
     df = attach_eq(df, t.tax_years)
-    return market_terms(decompose(df))
+    return decompose_with_market_terms(df)
 
 
 VALUE_DECOMPOSITION_COLUMNS = ("year", "pin", "eq_av", "exe_total_adj", "tax_amt_post_exe", "taxed_eav",

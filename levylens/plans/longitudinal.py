@@ -123,14 +123,21 @@ def project_growth_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_growth_panel_steps(spark, data_dir)[0]
 
 
-def write_growth_panel(spark: SparkSession, data_dir: str, out_path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Write the model panel as a typed Parquet snapshot and report the projects left after each step."""
+def write_growth_panel(spark: SparkSession, data_dir: str, out_path: str) -> tuple[DataFrame, list[dict]]:
+    """Write the model panel as a typed Parquet snapshot; report rows and projects kept and dropped per step."""
     panel, steps = project_growth_panel_steps(spark, data_dir)
     panel.write.mode("errorifexists").parquet(out_path)
-    counts = {name: frame.select("keypin").distinct().count() for name, frame in steps.items()}
     snap = spark.read.parquet(out_path)
-    counts["final"] = snap.select("keypin").distinct().count()
-    return snap, counts
+    report, prev = [], None
+    for name, frame in [*steps.items(), ("snapshot", snap)]:
+        stats = frame.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("keypin").alias("projects")).first()
+        entry = {"step": name, "rows": stats.rows, "projects": stats.projects}
+        if prev is not None:
+            entry["rows_dropped"] = prev["rows"] - stats.rows
+            entry["projects_dropped"] = prev["projects"] - stats.projects
+        report.append(entry)
+        prev = entry
+    return snap, report
 
 
 def group_growth_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,14 @@ def year_totals_stream(spark: SparkSession, source: str, files_per_batch: int =
 
 def run_year_totals(spark: SparkSession, source: str, checkpoint: str, output: str,
                     files_per_batch: int = 1) -> None:
-    """Process every file available under ``source`` and stop; rerun to resume from the checkpoint."""
+    """Process every file available under ``source`` and stop; rerun to resume from the checkpoint.
+
+    The de-duplication state holds one key per parcel-year, so it is kept in the
+    RocksDB state store, which spills to local disk and is snapshotted to the
+    checkpoint instead of living on the JVM heap.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
 
