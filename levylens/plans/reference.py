@@ -1,6 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
-Each ``<query>.sql`` file reads the input tables as views named after them.
+The ``<query>.sql`` files sit beside the job modules of this package; each
+reads the input tables as views named after them.
 Files starting with ``_`` are shared fragments: ``{panel}`` is the decomposed
 parcel-year panel, ``{sums_place}`` and ``{sums_county}`` the scenario sums per
 municipality and for the county, ``{worksheets}`` the cleaned worksheet rows,
