@@ -18,7 +18,7 @@ __all__ = [
     "col_of", "class_num", "in_ranges", "between_range", "flag", "is_incentive", "is_residential",
     "is_class2", "prop_type", "class_group", "normalize_pin", "strip_dashes", "first_class",
     "slugify", "safe_div", "finite", "row_sum", "concat_na", "trim_ws", "is_blank", "blank_to_null",
-    "sorted_joined", "bool_int",
+    "sorted_joined", "bool_int", "recode", "format_measure",
 ]
 
 
@@ -157,3 +157,35 @@ def sorted_joined(array_col, sep: str = ", ") -> Column:
     """A sorted distinct array joined into text, NULL when empty."""
     arr = F.array_sort(F.array_distinct(col_of(array_col)))
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
+
+
+def recode(c, mapping: dict[str, str], levels=None) -> Column:
+    """Relabel values by ``mapping`` (others keep their value); outside ``levels`` the result is NULL.
+
+    The mapping becomes one literal map looked up per row, so any number of
+    labels stays a single expression.
+    """
+    c = col_of(c)
+    if mapping:
+        lookup = F.create_map(*[F.lit(x) for k, v in mapping.items() for x in (k, v)])
+        c = F.coalesce(F.try_element_at(lookup, c), c)
+    if levels is not None:
+        c = F.when(c.isin(*levels), c)
+    return c
+
+
+def format_measure(c, kind: str) -> Column:
+    """A number as a label: ``dollars_b`` gives '$1.2B', ``count`` '1,234', ``percent`` '12.34%'.
+
+    ``percent`` expects a fraction (0.1234). NULL stays NULL.
+    """
+    c = col_of(c).cast("double")
+    if kind == "dollars_b":
+        text = F.format_number(c / F.lit(1e9), 1)
+        return F.when(c < 0, F.concat(F.lit("-$"), F.regexp_replace(text, "^-", ""), F.lit("B"))).otherwise(
+            F.concat(F.lit("$"), text, F.lit("B")))
+    if kind == "count":
+        return F.format_number(F.bround(c, 0), 0)
+    if kind == "percent":
+        return F.concat(F.format_number(c * F.lit(100.0), 2), F.lit("%"))
+    raise ValueError(f"unknown measure kind: {kind}")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RULES
-from ..functions import safe_div
+from ..functions import recode, safe_div
 from .common import bounded_broadcast, sum0d
 
 MUNICIPAL_SCENARIOS = ("current", "noInc", "noExe", "noAbate", "noTIFs", "neither", "vacant", "lowest")
@@ -205,9 +205,7 @@ def revenue_by_agency_type(lines: DataFrame, agencies: DataFrame) -> DataFrame:
     ag = F.broadcast(agencies.select("agency_num", "minor_type"))
     df = lines.join(ag, "agency_num", "left")
     raw = F.when(F.col("agency_num") == "TIF", F.lit("TIF")).otherwise(F.col("minor_type"))
-    fold = F.create_map(*[x for k, v in AGENCY_TYPE_FOLDS.items() for x in (F.lit(k), F.lit(v))])
-    folded = F.coalesce(F.try_element_at(fold, raw), raw)
-    typ = F.when(folded.isin(*KEPT_AGENCY_TYPES), folded)
+    typ = recode(raw, AGENCY_TYPE_FOLDS, KEPT_AGENCY_TYPES)
     return df.groupBy("year", typ.alias("agency_type")).agg(F.sum("amount").alias("revenue"))
 
 

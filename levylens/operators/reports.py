@@ -178,3 +178,23 @@ def neighbourhood_attach(parcel_years: DataFrame, parcel_universe: DataFrame) ->
     return parcel_universe.select("pin", "nbhd_code", "latitude", "longitude").join(pins, "pin", "left_semi")
 
 
+
+
+def choropleth_table(metric: DataFrame, boundaries: DataFrame, place_col: str = "place",
+                     nicknames: DataFrame | None = None) -> DataFrame:
+    """A per-place metric full-joined to boundary shapes by shape name: the table behind a choropleth.
+
+    ``boundaries`` has ``name`` and ``geometry`` (see ``sources.io.read_boundaries``).
+    ``nicknames`` maps a place to its shape name (columns ``place``, ``shape_name``)
+    where they differ; otherwise the place name is the shape name. Places without
+    a shape and shapes without a metric are both kept.
+    """
+    m = metric.withColumnRenamed(place_col, "_place")
+    if nicknames is not None:
+        nick = nicknames.select(F.col("place").alias("_place"), "shape_name")
+        m = m.join(nick, "_place", "left")
+        m = m.withColumn("shape_name", F.coalesce("shape_name", "_place"))
+    else:
+        m = m.withColumn("shape_name", F.col("_place"))
+    shapes = boundaries.select(F.col("name").alias("shape_name"), "geometry")
+    return m.join(shapes, "shape_name", "full").withColumnRenamed("_place", place_col)
