@@ -5,7 +5,8 @@ reads the input tables as views named after them.
 Files starting with ``_`` are shared fragments: ``{panel}`` is the decomposed
 parcel-year panel, ``{sums_place}`` and ``{sums_county}`` the scenario sums per
 municipality and for the county, ``{worksheets}`` the cleaned worksheet rows,
-their keys, tokens and the crosswalk.
+their keys, tokens and the crosswalk, ``{project_ids}`` each parcel's project id
+and ``{register_pins}`` the parcels named in the incentive register.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ def _sums(place: bool) -> str:
 
 
 def reference_sql() -> dict[str, str]:
-    pieces = {"{panel}": _fragment("_panel.sql"), "{sums_place}": _sums(True), "{sums_county}": _sums(False),
+    # Fragments that embed others come first, so the inner placeholders are filled after them.
+    pieces = {"{project_ids}": _fragment("_project_ids.sql"), "{register_pins}": _fragment("_register_pins.sql"),
+              "{panel}": _fragment("_panel.sql"), "{sums_place}": _sums(True), "{sums_county}": _sums(False),
               "{worksheets}": _fragment("_worksheets.sql")}
     out = {}
     for entry in resources.files(__package__).iterdir():
