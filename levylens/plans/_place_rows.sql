@@ -1,5 +1,5 @@
--- 2023 rows of the commercial-industrial cohort (pins ever in class 400-899 inside a municipal tax code)
--- with a non-blank municipality as place, each with its project key and newest appellant.
+-- Rows of the commercial-industrial cohort (pins ever in class 400-899 inside a municipal tax code)
+-- with a non-blank municipality as place, its township, project key and newest appellant.
 muni_codes AS (
   SELECT DISTINCT r.year, r.tax_code_num FROM tax_code_rates r LEFT JOIN agencies a ON a.agency_num = r.agency_num
   WHERE a.minor_type = 'MUNI' OR r.agency_num = '020060000'),
@@ -7,7 +7,8 @@ cohort AS (
   SELECT DISTINCT p.pin FROM panel p JOIN muni_codes m ON m.year = p.year AND m.tax_code_num = p.tax_code_num
   WHERE p.class_num BETWEEN 400 AND 899),
 place_rows AS (
-  SELECT p.*, p.clean_name AS place_name, s.keypin, a.appellant
+  SELECT p.*, p.clean_name AS place_name, pl.township_place, s.keypin, a.appellant
   FROM panel p JOIN cohort c ON c.pin = p.pin
+  LEFT JOIN places pl ON pl.year = p.year AND pl.tax_code_num = p.tax_code_num
   LEFT JOIN singles s ON s.pin = p.pin LEFT JOIN ap_latest a ON a.pin = p.pin
-  WHERE p.year = 2023 AND p.clean_name IS NOT NULL AND trim(p.clean_name, E' \t\n\r') <> '')
+  WHERE p.clean_name IS NOT NULL AND trim(p.clean_name, E' \t\n\r') <> '')
