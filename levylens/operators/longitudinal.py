@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import RULES
 from ..functions import bool_int, class_num, is_incentive, safe_div, sorted_joined
+from ..session import checkpoint_root
 from .common import distinct_parcels, exact_quantiles, sum0d
 
 
@@ -188,7 +189,14 @@ def project_growth(pyp: DataFrame, base: int = RULES.growth_base, end: int = RUL
 
 
 def winsorize(df: DataFrame, value: str, by: list[str], lo: float, hi: float, out: str) -> DataFrame:
-    """Clamp ``value`` to per-group exact quantiles [q_lo, q_hi]; NULL stays NULL."""
+    """Clamp ``value`` to per-group exact quantiles [q_lo, q_hi]; NULL stays NULL.
+
+    The input is materialised once in the checkpoint folder: the quantile sort
+    samples it, sorts it and the clamp joins back to it, and each of those
+    would otherwise recompute the whole upstream plan.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     q = exact_quantiles(df, value, [lo, hi], by=by, names=["_qlo", "_qhi"])
     v = F.col(value)
     clamped = F.when(v.isNull(), F.lit(None)).when(v < F.col("_qlo"), F.col("_qlo")) \

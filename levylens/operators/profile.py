@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .common import exact_quantiles
 
 PROFILE_COLUMNS = ("av_mailed", "av_certified", "av_board", "av_clerk", "tax_bill_total")
 
 
 def parcel_value_profile(rows: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
-    """Min, exact quartiles, mean, max and missing count of each value column."""
-    long = rows.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
-        [], list(columns), "column_name", "value")
+    """Min, exact quartiles, mean, max and missing count of each value column.
+
+    The value columns are materialised once in the checkpoint folder, since the
+    quantile sort samples and sorts them and the plain aggregates read them again.
+    """
+    checkpoint_root(rows.sparkSession)
+    values = rows.select(*[F.col(c).cast("double").alias(c) for c in columns]).checkpoint(eager=True)
+    long = values.unpivot([], list(columns), "column_name", "value")
     basic = long.groupBy("column_name").agg(
         F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max"),
         F.count_if(F.col("value").isNull()).alias("missing"))
