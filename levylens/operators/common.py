@@ -22,7 +22,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap; a larger
-    side is returned unhinted and joined by shuffle. The verdict is remembered
+    side is returned unhinted and joined by shuffle. The outcome is remembered
     per application and plan, so a dimension reused by several jobs is counted once.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
