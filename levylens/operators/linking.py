@@ -42,13 +42,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         neigh = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst").groupBy("src").agg(
             F.min("_nl").alias("_m"))
         step = labels.join(neigh.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_m", "label")).alias("label"))
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_m", "label")).alias("label"))
         hop = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left").select(
-            "node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+            "node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+        # The previous label rides along, so the change test reads the checkpoint instead of joining again.
         hop = hop.checkpoint(eager=True)
-        changed = hop.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = hop
+        changed = hop.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = hop.select("node", "label")
         if changed == 0:
             break
     return labels, rounds
