@@ -167,8 +167,11 @@ def register_reconciliation(reg_pins: DataFrame, reg_keys: DataFrame, singles: D
                             parcel_pins: DataFrame) -> DataFrame:
     """Register pins against register keys, worksheet keys and the parcel table."""
     first_ctrl = reg_pins.groupBy("pin").agg(F.min("control_id").alias("control_id"))
-    member = reg_pins.select("pin", "control_id", "status").distinct().join(
-        reg_keys.select("control_id", "status", "key_pin"), ["control_id", "status"])
+    # A group whose status is missing is still a group: match status NULL-safely.
+    keys = reg_keys.select(F.col("control_id").alias("_kc"), F.col("status").alias("_ks"), "key_pin")
+    pins = reg_pins.select("pin", "control_id", "status").distinct()
+    member = pins.join(keys, (pins["control_id"] == keys["_kc"]) & pins["status"].eqNullSafe(keys["_ks"])).select(
+        "pin", "control_id", "key_pin")
     reg_key = first_ctrl.join(member, ["pin", "control_id"], "left").groupBy("pin", "control_id").agg(
         F.min("key_pin").alias("register_key"))
     xw = singles.where(F.col("needs_keypin") == 0).select("pin", F.col("keypin").alias("crosswalk_key"))

@@ -7,7 +7,7 @@ parcel-year panel, ``{sums_place}`` and ``{sums_county}`` the scenario sums per
 municipality and for the county, ``{worksheets}`` the cleaned worksheet rows,
 their keys, tokens and the crosswalk, ``{project_ids}`` each parcel's project id
 ``{register_pins}`` the parcels named in the incentive register, ``{place_rows}``
-the cohort's rows with their municipality, ``{cohort}`` the cohort's pins and ``{prop_type}`` the property type
+the cohort's rows with their municipality, ``{cohort}`` the cohort's pins, ``{pin_directory}`` the searchable parcel directory and ``{prop_type}`` the property type
 of ``class_num``.
 """
 
@@ -39,7 +39,8 @@ def _sums(place: bool) -> str:
 def reference_sql() -> dict[str, str]:
     # Fragments that embed others come first, so the inner placeholders are filled after them.
     pieces = {"{project_ids}": _fragment("_project_ids.sql"), "{register_pins}": _fragment("_register_pins.sql"),
-              "{place_rows}": _fragment("_place_rows.sql"), "{cohort}": _fragment("_cohort.sql"), "{prop_type}": _fragment("_prop_type.sql").strip(),
+              "{place_rows}": _fragment("_place_rows.sql"), "{pin_directory}": _fragment("_pin_directory.sql"),
+              "{cohort}": _fragment("_cohort.sql"), "{prop_type}": _fragment("_prop_type.sql").strip(),
               "{panel}": _fragment("_panel.sql"), "{sums_place}": _sums(True), "{sums_county}": _sums(False),
               "{worksheets}": _fragment("_worksheets.sql")}
     out = {}
