@@ -202,7 +202,7 @@ KEPT_AGENCY_TYPES = ("COUNTY", "MUNI", "SCHOOL", "TOWNSHIP", "SANITARY", "FIRE",
 
 
 def revenue_by_agency_type(lines: DataFrame, agencies: DataFrame) -> DataFrame:
-    ag = F.broadcast(agencies.select("agency_num", "minor_type"))
+    ag = bounded_broadcast(agencies.select("agency_num", "minor_type"))
     df = lines.join(ag, "agency_num", "left")
     raw = F.when(F.col("agency_num") == "TIF", F.lit("TIF")).otherwise(F.col("minor_type"))
     typ = recode(raw, AGENCY_TYPE_FOLDS, KEPT_AGENCY_TYPES)
@@ -228,7 +228,7 @@ def jurisdiction_pins(parcel_years: DataFrame, agencies: DataFrame, tax_code_rat
     """Distinct pins ever in a tax code levied by a municipality or township matching ``name``."""
     ag = agencies.where(F.col("minor_type").isin("MUNI", "TOWNSHIP")
                         & F.lower(F.col("agency_name")).contains(name.lower())).select("agency_num")
-    codes = tax_code_rates.join(F.broadcast(ag), "agency_num", "left_semi").select("tax_code_num").distinct()
+    codes = tax_code_rates.join(bounded_broadcast(ag), "agency_num", "left_semi").select("tax_code_num").distinct()
     if tif_only:
         tif_codes = tif_code_shares.where(F.col("tax_code_distribution_pct") > 0).select("tax_code_num").distinct()
         codes = codes.join(tif_codes, "tax_code_num", "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..config import RULES
 from ..functions import bool_int, class_num, is_incentive, safe_div, sorted_joined
 from ..session import checkpoint_root
-from .common import distinct_parcels, exact_quantiles, sum0d
+from .common import bounded_broadcast, distinct_parcels, exact_quantiles, sum0d
 
 
 def _flagged(parcel_years: DataFrame, columns=("class",)) -> DataFrame:
@@ -139,7 +139,7 @@ def reassessment_calendar(panel: DataFrame, tax_years: DataFrame) -> DataFrame:
     grid = grid.select("year", "triad", bool_int(F.col("_hit") == 1).alias("reassessed"),
                        F.min(hit_year).over(w_next).alias("next_reassessment"),
                        (F.col("year") - F.max(hit_year).over(w_prev)).alias("reassess_lag"))
-    out = df.join(F.broadcast(grid), ["year", "triad"], "left")
+    out = df.join(bounded_broadcast(grid), ["year", "triad"], "left")
     return out.select("year", "pin", "triad", F.coalesce("reassessed", F.lit(0)).alias("reassessed"),
                       F.col("next_reassessment").cast("int"), F.col("reassess_lag").cast("int"))
 

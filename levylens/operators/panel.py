@@ -38,9 +38,9 @@ def class_groups(parcel_years: DataFrame) -> DataFrame:
 
 
 def _agency_dim(agencies: DataFrame) -> DataFrame:
-    # Agencies form a fixed reference list (a few hundred rows).
-    return F.broadcast(agencies.select("agency_num", "minor_type", "clean_name", "triad",
-                                       "township_name"))
+    # Agencies form a reference list (a few hundred rows); the size is still checked.
+    return bounded_broadcast(agencies.select("agency_num", "minor_type", "clean_name", "triad",
+                                             "township_name"))
 
 
 def tax_code_dim(tax_code_rates: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -119,8 +119,8 @@ def tif_shares(parcel_years: DataFrame, tif_code_shares: DataFrame, tif_pin_shar
 
 def attach_levels(df: DataFrame, class_levels: DataFrame) -> DataFrame:
     """Add loa (0 read as NULL), land_use, comparable_props and incent_prop for (year, class)."""
-    # The class dictionary is a fixed reference table: a few hundred classes per year.
-    lv = F.broadcast(class_levels.select(
+    # The class dictionary is a reference table: a few hundred classes per year.
+    lv = bounded_broadcast(class_levels.select(
         "year", F.col("class_code").alias("class"), "land_use", "comparable_props", "incent_prop",
         F.when(F.col("loa") != 0, F.col("loa")).alias("loa")).dropDuplicates(["year", "class"]))
     return df.join(lv, ["year", "class"], "left")
@@ -128,7 +128,7 @@ def attach_levels(df: DataFrame, class_levels: DataFrame) -> DataFrame:
 
 def attach_eq(df: DataFrame, tax_years: DataFrame) -> DataFrame:
     # One row per tax year.
-    ty = F.broadcast(tax_years.select("year", F.col("eq_factor").alias("e"), "reassessed_triad"))
+    ty = bounded_broadcast(tax_years.select("year", F.col("eq_factor").alias("e"), "reassessed_triad"))
     return df.join(ty, "year", "left")
 
 

@@ -75,6 +75,7 @@ def largest_municipality(cohort_rows: DataFrame) -> DataFrame:
 
 def place_directory(rows: DataFrame, kind: str, cohort_rows: DataFrame) -> DataFrame:
     if kind == "township":
+        # largest_municipality is a global aggregate: exactly one row.
         rows = rows.join(F.broadcast(largest_municipality(cohort_rows)), "place", "left_anti")
     out = rows.groupBy("place").agg(F.count_distinct("pin").alias("pins"),
                                     F.count_distinct("keypin").alias("projects"),

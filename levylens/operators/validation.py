@@ -28,8 +28,8 @@ def validate_parcel_rows(parcel_years: DataFrame, class_levels: DataFrame, tax_c
     grouped = (parcel_years.withColumn("_pid", F.spark_partition_id())
                .groupBy(*cols, "_pid").agg(F.count(F.lit(1)).alias("_copies")))
     grouped = grouped.withColumn("_first", F.col("_pid") == F.min("_pid").over(Window.partitionBy(*cols)))
-    # The class dictionary is a fixed reference table.
-    classes = F.broadcast(class_levels.select("year", F.col("class_code").alias("class"),
+    # The class dictionary is a reference table.
+    classes = bounded_broadcast(class_levels.select("year", F.col("class_code").alias("class"),
                                               F.lit(1).alias("_class_ok")).dropDuplicates(["year", "class"]))
     codes = bounded_broadcast(tax_code_rates.select("year", "tax_code_num", F.lit(1).alias("_code_ok"))
                               .dropDuplicates(["year", "tax_code_num"]))
