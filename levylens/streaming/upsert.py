@@ -53,7 +53,9 @@ def apply_batch(spark: SparkSession, table_path: str, batch_id: str, rows: DataF
         merged = kept.unionByName(incoming)
     else:
         merged = incoming
-    merged = merged.repartition("year").checkpoint(eager=True)
+    # Hash on (year, pin) so no year lands in a single task; the checkpoint cuts
+    # the read of the partitions that the write below replaces.
+    merged = merged.repartition("year", "pin").sortWithinPartitions("year").checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(data_path))
     spark.createDataFrame([(batch_id, len(years))], "batch_id string, years int").write.mode("append").parquet(
