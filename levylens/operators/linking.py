@@ -3,8 +3,8 @@
 Parcels sharing an appeal id, a deed document or a worksheet key belong to the
 same project. A shared id is turned into a star (every member linked to the
 group's lowest pin), never into all pairs, so a filing naming thousands of
-parcels adds one edge per parcel. Components are found by min-label
-propagation with pointer jumping, checkpointing the labels every round.
+parcels adds one edge per parcel. Components are found by contracting the links
+to stars, checkpointing every round.
 """
 
 from __future__ import annotations
@@ -23,39 +23,45 @@ def star_edges(df: DataFrame, group_col: str, node_col: str = "pin") -> DataFram
     return members.join(low, group_col).where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, int]:
-    """Label every node with the lowest node id of its component.
+def _neighbours(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions."""
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
-    Returns (frame of ``node, label``, rounds run). Each round takes, for every
-    node, the least label among itself and its neighbours, then jumps each
-    label to its own label's label. Labels only decrease, so the loop stops once
-    a round changes nothing.
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Contract ``edges`` (src, dst) to stars: (src, dst) links each node to its component's lowest node.
+
+    Alternates two steps until the edge set stops changing. The first links every
+    larger neighbour of a node to the lowest one around it; the second does the same
+    for the node and its smaller neighbours. Both shorten long chains by about half,
+    so the number of rounds grows with the logarithm of the longest chain, and no
+    step gathers the neighbours of a node. Lowest nodes and nodes without edges have no row.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        neigh = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst").groupBy("src").agg(
-            F.min("_nl").alias("_m"))
-        step = labels.join(neigh.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_m", "label")).alias("label"))
-        hop = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left").select(
-            "node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        # The previous label rides along, so the change test reads the checkpoint instead of joining again.
-        hop = hop.checkpoint(eager=True)
-        changed = hop.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = hop.select("node", "label")
-        if changed == 0:
-            break
-    return labels, rounds
+    checkpoint_root(edges.sparkSession)
+    stars = edges.select("src", "dst").where("src != dst").distinct().checkpoint()
+    seen = None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return stars
+        seen = state
+        both = _neighbours(stars)
+        low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
+        large = both.where("dst > src").join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        least = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(least, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        stars = small.unionByName(least.withColumnRenamed("low", "dst")).distinct().checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node (``node``) with the lowest node of its component (``label``)."""
+    stars = component_stars(edges).select(F.col("src").alias("node"), F.col("dst").alias("low"))
+    return nodes.select("node").distinct().join(stars, "node", "left").select(
+        "node", F.coalesce("low", "node").alias("label"))
 
 
 def linked_projects(parcel_years: DataFrame, appeal_filings: DataFrame, deed_transfers: DataFrame,
-                    xwalk: DataFrame) -> tuple[DataFrame, int]:
+                    xwalk: DataFrame) -> DataFrame:
     nodes = (parcel_years.select(F.col("pin").alias("node"))
              .unionByName(appeal_filings.select(F.col("pin").alias("node")))
              .unionByName(deed_transfers.select(F.col("pin").alias("node")))
@@ -66,8 +72,7 @@ def linked_projects(parcel_years: DataFrame, appeal_filings: DataFrame, deed_tra
              .unionByName(star_edges(deed_transfers, "sale_document_num"))
              .unionByName(xwalk.where(F.col("pin") != F.col("keypin")).select(
                  F.col("pin").alias("src"), F.col("keypin").alias("dst"))))
-    labels, rounds = connected_components(nodes, edges)
+    labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes, "label").select(F.col("node").alias("pin"), F.col("label").alias("project_pin"),
+    return labels.join(sizes, "label").select(F.col("node").alias("pin"), F.col("label").alias("project_pin"),
                                               "component_size")
-    return out, rounds

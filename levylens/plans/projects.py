@@ -110,16 +110,12 @@ def appellant_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.appellant_year_matrix(t.appeal_filings, appeals(t))
 
 
-def linked_projects_with_rounds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Connected components of shared evidence, and the number of propagation rounds run."""
+def linked_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of shared appeals, deeds and worksheet keys."""
     t = tables(spark, data_dir)
     return li.linked_projects(t.parcel_years, t.appeal_filings, t.deed_transfers, crosswalk(t))
 
 
-def linked_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linked_projects_with_rounds(spark, data_dir)[0]
-
-
 def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return co.register_reconciliation(po.register_pins(t.incentive_register), po.register_keys(t.incentive_register),
