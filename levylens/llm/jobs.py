@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, mixing, packing, quality, simhash, urls
+from . import exact, mixing, packing, quality, simhash, urls, wrapper
 
 # Parts of a mixing cycle; all sources without an entry share the rest.
 SOURCE_PARTS = {"src0": 15, "src1": 10, "src2": 10, "src3": 10, "src4": 10}
@@ -45,6 +45,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                         "kept", "lang", "failed_rules")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return wrapper.extract_pages(read(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays and the size of its group of equal texts."""
     return exact.duplicate_report(read(spark, data_dir, "documents"))
