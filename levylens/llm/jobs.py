@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, mixing, packing, quality, simhash, urls, wrapper
+from . import exact, lines, mixing, packing, quality, simhash, substring, urls, wrapper
 
 # Parts of a mixing cycle; all sources without an entry share the rest.
 SOURCE_PARTS = {"src0": 15, "src1": 10, "src2": 10, "src3": 10, "src4": 10}
@@ -50,6 +50,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wrapper.extract_pages(read(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of earlier ones, and a checksum of the rest."""
+    found = substring.remove_repeats(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that nearly repeat a line elsewhere."""
+    return lines.line_report(read(spark, data_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays and the size of its group of equal texts."""
     return exact.duplicate_report(read(spark, data_dir, "documents"))
