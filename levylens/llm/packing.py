@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from ..session import checkpoint_root
 
 SHARD_TOKENS = 1 << 20
-REMEMBERED = 400_000  # words whose ids a worker keeps
+REMEMBERED = 150_000  # words whose ids a worker keeps
 K1, B = 1.2, 0.75
 
 
@@ -56,8 +56,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
                 rows, starts, totals, ids = [], [], [], []
                 for row, found in enumerate(encode(part["text"].to_pylist())):
                     found += end

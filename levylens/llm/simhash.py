@@ -10,10 +10,11 @@ however many documents share them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,11 +41,14 @@ def fingerprint(text: str | None, width: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
     """``doc_id`` and ``fp`` of every row."""
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
-
-    return docs.select("doc_id", simhash("text").alias("fp"))
+    def simhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100)
+                found = [fingerprint(t.as_py(), width) for t in part["text"]]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found, "int64")], ["doc_id", "fp"])
+
+    return docs.select("doc_id", "text").mapInArrow(simhash, "doc_id long, fp long")
 
 
 def covering_masks(radius: int) -> list[int]:
