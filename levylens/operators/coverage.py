@@ -69,7 +69,7 @@ def incentive_share_trend(panel: DataFrame) -> DataFrame:
     inc = F.col("incentive") == 1
     out = df.groupBy("year", "land_use").agg(
         F.count(F.lit(1)).alias("pins"), F.count_if(inc).alias("incentive_pins"),
-        F.sum("fmv").alias("fmv"), F.sum(F.when(inc, F.col("fmv"))).alias("incentive_fmv"))
+        F.sum("fmv").alias("fmv"), sum0d(F.when(inc, F.col("fmv"))).alias("incentive_fmv"))
     return out.select("year", "land_use", "pins", "incentive_pins", "fmv", "incentive_fmv",
                       safe_div("incentive_pins", "pins").alias("pin_share"),
                       F.when(F.col("fmv") != 0, safe_div("incentive_fmv", "fmv")).alias("fmv_share"))

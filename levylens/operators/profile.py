@@ -45,7 +45,7 @@ def approx_place_counts(place_rows: DataFrame, appeal_filings: DataFrame, rsd: f
     pins = place_rows.groupBy("place").agg(F.approx_count_distinct("pin", rsd).alias("pins_approx"))
     ap = appeal_filings.where(F.col("appellant").isNotNull()).select(
         "pin", F.col("tax_year").alias("year"), "appellant")
-    keys = place_rows.select("year", "pin", "place").distinct()
+    keys = place_rows.select("year", "pin", "place")
     apc = ap.join(keys, ["year", "pin"]).groupBy("place").agg(
         F.approx_count_distinct("appellant", rsd).alias("appellants_approx"))
     out = pins.join(apc, "place", "left")

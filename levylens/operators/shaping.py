@@ -79,7 +79,7 @@ def clean_names(df: DataFrame) -> DataFrame:
     kept, seen = [], {}
     for name in df.columns:
         base = snake_name(name)
-        if not base or re.fullmatch(r"(c_?)?\d+", base):
+        if not base or re.fullmatch(r"(\.{3}|_c)\d+", name.strip()):
             continue
         seen[base] = seen.get(base, 0) + 1
         new = base if seen[base] == 1 else f"{base}_{seen[base]}"

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from levylens.functions import format_measure, recode
+from levylens.operators import coverage as co
 from levylens.operators import models as mo
 from levylens.operators import reports as ro
 from levylens.operators import shaping as sh
@@ -26,8 +27,8 @@ def test_sentinel_to_null(spark):
 
 
 def test_clean_names_unique_and_junk_dropped(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4, 5)], ["Key PIN", "key-pin", "", "...4", "Class (2023)"])
-    assert sh.clean_names(df).columns == ["key_pin", "key_pin_2", "class_2023"]
+    df = spark.createDataFrame([(1, 2, 3, 4, 5, 6, 7)], ["Key PIN", "key-pin", "", "...4", "Class (2023)", "2023", "_c7"])
+    assert sh.clean_names(df).columns == ["key_pin", "key_pin_2", "class_2023", "2023"]
 
 
 def test_frequency_omits_null(spark):
@@ -127,3 +128,11 @@ def test_normal_cdf_accuracy(spark):
     got = [r.p for r in df.select(mo._normal_cdf(F.col("x")).alias("p")).collect()]
     for x, p in zip(xs, got):
         assert abs(p - 0.5 * math.erfc(-x / math.sqrt(2))) < 1e-7
+
+
+def test_incentive_share_is_zero_without_incentive_parcels(spark):
+    rows = [(2023, "Industrial", 1, 100.0), (2023, "Industrial", 0, 300.0), (2023, "Commercial", 0, 50.0), (2023, "Land", 0, 0.0),
+            (2023, "Exempt", 1, 9.0), (2023, None, 1, 9.0)]
+    panel = spark.createDataFrame(rows, "year int, land_use string, incentive int, fmv double")
+    got = {r.land_use: (r.incentive_fmv, r.pin_share, r.fmv_share) for r in co.incentive_share_trend(panel).collect()}
+    assert got == {"Industrial": (100.0, 0.5, 0.25), "Commercial": (0.0, 0.0, 0.0), "Land": (0.0, 0.0, None)}
