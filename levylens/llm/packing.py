@@ -10,6 +10,7 @@ has room left, whatever the lengths are.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from ..session import checkpoint_root
 
 SHARD_TOKENS = 1 << 20
-REMEMBERED = 150_000  # words whose ids a worker keeps
+REMEMBERED = 150_000  # words whose ids a task keeps
 K1, B = 1.2, 0.75
 
 
@@ -29,9 +30,11 @@ class WordEncoder:
     """Token ids of texts as little-endian 4-byte integers, encoding each distinct word once.
 
     For tokenizers that never join characters across white space, such as those that drop it.
+    Words are encoded in one thread, as Spark already runs a task on each core.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
@@ -46,15 +49,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-_encoders: dict[str, WordEncoder] = {}  # kept by a Python worker from task to task
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
     """Pieces of at most ``size`` tokens: ``doc_id``, ``start``, ``doc_tokens`` and ``ids`` (4-byte integers)."""
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
+        encode = WordEncoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
