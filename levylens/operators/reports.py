@@ -6,7 +6,7 @@ keyed by place, never a loop over places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RULES
@@ -31,6 +31,14 @@ def place_rows(cohort_rows: DataFrame, kind: str, singles: DataFrame) -> DataFra
     return df.join(singles.select("pin", "keypin"), "pin", "left")
 
 
+def unique_slugs(places: DataFrame) -> DataFrame:
+    """One row per ``place`` with its ``slug``; of places with equal slugs, all but the first get their number as a suffix."""
+    named = places.select("place").distinct().withColumn("slug", slugify("place"))
+    number = F.row_number().over(Window.partitionBy("slug").orderBy("place"))
+    return named.withColumn("_n", number).select(
+        "place", F.when(F.col("_n") == 1, F.col("slug")).otherwise(F.concat_ws("--", "slug", "_n")).alias("slug"))
+
+
 def place_class_summary(rows: DataFrame) -> DataFrame:
     return rows.groupBy("place", "class").agg(F.count(F.lit(1)).alias("rows"),
                                               F.count_distinct("keypin").alias("projects"))

@@ -12,7 +12,6 @@ from ..config import RULES
 from ..operators import panel as pa
 from ..operators import projects as po
 from ..operators import reports as rp
-from ..functions import slugify
 from .shared import appeals, singles, tables
 
 Y = RULES.default_year
@@ -95,21 +94,23 @@ def export_place_reports(spark: SparkSession, data_dir: str, out_root: str, year
     projects = rp.place_project_summary(rows, appeals(t))
     overview = rp.place_overview(rows, po.worksheet_rows(t.valuation_sheets))
 
+    slugs = rp.unique_slugs(classes)
+
     def tagged(df: DataFrame, name: str) -> DataFrame:
-        return df.withColumn("slug", slugify("place")).withColumn("table", F.lit(name))
+        return df.join(slugs, "place").withColumn("table", F.lit(name))
 
     combined = (tagged(classes, "class_summary")
                 .unionByName(tagged(projects, "project_summary"), allowMissingColumns=True)
                 .unionByName(tagged(overview, "overview"), allowMissingColumns=True))
     run_id = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     run_dir = f"{out_root.rstrip('/')}/run={run_id}"
-    combined.repartition("slug").write.mode("errorifexists").partitionBy("slug", "table").parquet(run_dir)
+    # Rebalancing gathers a place's rows, but splits a large place over several tasks.
+    combined.hint("rebalance", F.col("slug")).write.mode("errorifexists").partitionBy("slug", "table").parquet(run_dir)
     spark.createDataFrame([(run_id, kind, year)], "run_id string, kind string, year int").write.mode(
         "append").parquet(f"{out_root.rstrip('/')}/_runs")
     rows.unpersist()
     written = spark.read.parquet(run_dir)
-    summary = written.groupBy("slug").agg(
-        F.max(F.col("place")).alias("place"),
+    summary = written.groupBy("place", "slug").agg(
         F.count_if(F.col("table") == "class_summary").alias("class_rows"),
         F.count_if(F.col("table") == "project_summary").alias("project_rows"))
     return summary.select("place", "slug", "class_rows", "project_rows"), run_dir

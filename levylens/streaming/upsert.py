@@ -1,65 +1,63 @@
 """Restartable merge of arriving parcel rows into a stored panel keyed by (pin, year).
 
-The stored table is Parquet partitioned by year. Applying a batch rewrites
-only the year partitions it touches: the old rows of those years without a
-match in the batch, plus the batch's rows (one per key). The merged rows are
-checkpointed before the rewrite, so the write never reads the files it
-replaces. A log of applied batch ids, appended after each successful write,
-makes a restart skip finished batches; a batch interrupted mid-write is simply
-applied again, which is safe because an upsert of the same rows is idempotent.
+Stored files are never replaced. Applying a batch writes new copies of the years
+that it touches to a folder of their own: the old rows of those years without a
+match in the batch, plus the batch's rows (one per key). One small file in
+``_commits`` then names the batch, its years and the folder, and only committed
+folders are read. A stop at any point before that leaves the table as it was, and
+the batch is applied again; a batch that was committed is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
 from ..sources.schemas import SCHEMAS
 
 KEY = ["pin", "year"]
+COMMIT_SCHEMA = "batch_id string, number long, years array<int>, version string"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def commits(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per applied batch: its id, its ``number`` in order, its years and the ``version`` folder that holds them."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.limit(1).count()
-        return df
-    except AnalysisException:
-        return None
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_path}/_commits")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def applied_batches(spark: SparkSession, table_path: str) -> set[str]:
-    log = _read_or_none(spark, f"{table_path}/_batch_log")
-    if log is None:
-        return set()
-    return {r.batch_id for r in log.select("batch_id").distinct().collect()}
+def _newest_versions(log: DataFrame) -> dict[int, str]:
+    """The version folder of each stored year, one entry per year."""
+    newest = log.select(F.explode("years").alias("year"), "number", "version").groupBy("year").agg(
+        F.max_by("version", "number").alias("version"))
+    return {r.year: r.version for r in newest.collect()}
 
 
 def apply_batch(spark: SparkSession, table_path: str, batch_id: str, rows: DataFrame) -> bool:
-    """Merge ``rows`` into the table unless ``batch_id`` was applied already; True if applied."""
-    if batch_id in applied_batches(spark, table_path):
+    """Merge ``rows`` into the table unless ``batch_id`` was applied already; True if applied.
+
+    Batches are applied by one writer at a time.
+    """
+    log = commits(spark, table_path)
+    if not log.where(F.col("batch_id") == batch_id).isEmpty():
         return False
-    checkpoint_root(spark)
     columns = [f.name for f in SCHEMAS["parcel_years"].fields]
     incoming = rows.select(*columns).dropDuplicates(KEY)
-    years = [r.year for r in incoming.select("year").distinct().collect()]
-    data_path = f"{table_path}/data"
-    stored = _read_or_none(spark, data_path)
-    if stored is not None and years:
-        kept = stored.where(F.col("year").isin(years)).select(*columns).join(incoming.select(*KEY), KEY, "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    # Hash on (year, pin) so no year lands in a single task; the checkpoint cuts
-    # the read of the partitions that the write below replaces.
-    merged = merged.repartition("year", "pin").sortWithinPartitions("year").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(data_path))
-    spark.createDataFrame([(batch_id, len(years))], "batch_id string, years int").write.mode("append").parquet(
-        f"{table_path}/_batch_log")
+    years = sorted(r.year for r in rows.select("year").distinct().collect())
+    kept = read_table(spark, table_path).where(F.col("year").isin(years)).join(incoming.select(*KEY), KEY, "left_anti")
+    version = uuid.uuid4().hex
+    # Hashed on (year, pin), so that no year lands in a single task.
+    (kept.select(*columns).unionByName(incoming).repartition("year", "pin").sortWithinPartitions("year")
+     .write.partitionBy("year").parquet(f"{table_path}/data/version={version}"))
+    number = log.agg(F.coalesce(F.max("number"), F.lit(0)) + 1).first()[0]
+    spark.createDataFrame([(batch_id, number, years, version)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{table_path}/_commits")
     return True
 
 
@@ -71,5 +69,10 @@ def upsert_batches(spark: SparkSession, table_path: str, batches) -> DataFrame:
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    columns = [f.name for f in SCHEMAS["parcel_years"].fields]
-    return spark.read.schema(SCHEMAS["parcel_years"]).parquet(f"{table_path}/data").select(*columns)
+    """The committed rows; a later batch doesn't change what this DataFrame reads."""
+    schema = SCHEMAS["parcel_years"]
+    data = f"{table_path}/data"
+    paths = [f"{data}/version={v}/year={y}" for y, v in _newest_versions(commits(spark, table_path)).items()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", data).parquet(*paths).select(*schema.names)

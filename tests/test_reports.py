@@ -41,3 +41,9 @@ def test_place_overview_and_directory(spark):
     assert got["Alpha"].overlaps == ["North", "South"]
     d = rp.place_directory(rows, "municipality", rows.withColumn("clean_name", F.col("place")))
     assert {r.slug for r in d.collect()} == {"alpha", "beta"}
+
+
+def test_places_with_equal_slugs_stay_apart(spark):
+    places = spark.createDataFrame([("Oak Park",), ("Oak-Park",), ("Oak Park",), ("Elm",)], "place string")
+    got = {r.place: r.slug for r in rp.unique_slugs(places).collect()}
+    assert got == {"Elm": "elm", "Oak Park": "oak-park", "Oak-Park": "oak-park--2"}

@@ -1,6 +1,8 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from levylens.streaming import totals as st
 from levylens.streaming import upsert as up
@@ -28,7 +30,28 @@ def test_upsert_is_idempotent_and_restartable(spark, scratch):
     got = sorted((r.pin, r.year, r.av_clerk) for r in up.read_table(spark, table).collect())
     union = batches[0].unionByName(batches[1]).unionByName(batches[2]).distinct()
     assert got == sorted((r.pin, r.year, r.av_clerk) for r in union.collect())
-    assert {r.batch_id for r in spark.read.parquet(f"{table}/_batch_log").collect()} == {"b1", "b2", "b3", "b2-again"}
+    assert {r.batch_id for r in up.commits(spark, table).collect()} == {"b1", "b2", "b3", "b2-again"}
+
+
+def test_upsert_survives_a_stop_during_the_write(spark, scratch, monkeypatch):
+    first, second, _ = _rows(spark)
+    table = os.path.join(scratch, "stopped")
+    up.apply_batch(spark, table, "b1", first)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    # Both stops come while the second batch rewrites the stored year 2020: within its tasks, and before it is committed.
+    broken = second.withColumn("class", F.when(F.col("year") == 2021, F.raise_error(F.lit("stopped"))).otherwise(F.col("class")))
+    with pytest.raises(Exception, match="stopped"):
+        up.apply_batch(spark, table, "b2", broken)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(DataFrame, "coalesce", stop)
+        up.apply_batch(spark, table, "b2", second)
+    assert sorted(r.pin for r in up.read_table(spark, table).collect()) == ["01000000000001", "01000000000002"]
+    got = up.upsert_batches(spark, table, [("b1", first), ("b2", second)])
+    assert sorted((r.pin, r.year) for r in got.collect()) == [
+        ("01000000000001", 2020), ("01000000000001", 2021), ("01000000000002", 2020)]
 
 
 def test_stream_totals_dedupe_across_batches_and_restart(spark, scratch):
