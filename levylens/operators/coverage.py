@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..config import RULES
 from ..functions import between_range, normalize_pin, safe_div
 from .common import exact_quantiles, sum0, sum0d
+from .projects import with_keypin, with_project_id
 
 MULT = RULES.incentive_multiplier
 
@@ -21,7 +22,7 @@ def _cohort_rows(panel: DataFrame) -> DataFrame:
 
 def incentive_breakdown(panel: DataFrame, project_ids: DataFrame) -> DataFrame:
     """Per land use of commercial-industrial parcels: pins, projects, AV and incentive share."""
-    df = _cohort_rows(panel).join(project_ids.select("pin", "project_id"), "pin", "left")
+    df = with_project_id(_cohort_rows(panel), project_ids)
     inc = F.col("incentive") == 1
     out = df.groupBy("land_use").agg(
         F.count(F.lit(1)).alias("pins"), F.count_distinct("project_id").alias("projects"),
@@ -35,7 +36,7 @@ def incentive_breakdown(panel: DataFrame, project_ids: DataFrame) -> DataFrame:
 def mixed_projects(year_pins: DataFrame, project_ids: DataFrame) -> DataFrame:
     """Projects whose incentive share of pins, rounded half-even to 3 places, lies strictly in (0, 1)."""
     ilo, ihi = RULES.incentive_range
-    df = year_pins.select("pin", "class_num").join(project_ids.select("pin", "project_id"), "pin", "left")
+    df = with_project_id(year_pins.select("pin", "class_num"), project_ids)
     out = df.groupBy("project_id").agg(
         F.count_distinct("pin").alias("pins"),
         F.count_distinct(F.when(between_range("class_num", ilo, ihi), F.col("pin"))).alias("incentive_pins"))
@@ -45,7 +46,7 @@ def mixed_projects(year_pins: DataFrame, project_ids: DataFrame) -> DataFrame:
 
 
 def project_incentive_values(panel: DataFrame, project_ids: DataFrame) -> DataFrame:
-    df = panel.join(project_ids.select("pin", "project_id"), "pin", "left")
+    df = with_project_id(panel, project_ids)
     inc = F.col("incentive") == 1
     out = df.groupBy("project_id").agg(
         sum0(F.when(inc, F.col("av_clerk"))).alias("incentive_av"),
@@ -59,7 +60,7 @@ def project_incentive_values(panel: DataFrame, project_ids: DataFrame) -> DataFr
 
 
 def comparable_counts(panel: DataFrame, project_ids: DataFrame) -> DataFrame:
-    df = _cohort_rows(panel).join(project_ids.select("pin", "project_id"), "pin", "left")
+    df = with_project_id(_cohort_rows(panel), project_ids)
     return df.groupBy("place", "comparable_props").agg(
         F.count(F.lit(1)).alias("pins"), F.count_distinct("project_id").alias("projects"))
 
@@ -141,7 +142,7 @@ def crosswalk_comparison(universe: DataFrame, keys: dict[str, DataFrame]) -> Dat
                       F.coalesce("incentive_pins", F.lit(0)).alias("incentive_pins"))
 
 
-def block_study(pins: DataFrame, singles: DataFrame, ranges: Sequence[tuple[str, str]]) -> DataFrame:
+def block_study(pins: DataFrame, keys: DataFrame, ranges: Sequence[tuple[str, str]]) -> DataFrame:
     """Project sizes within inclusive ranges of 7-character block prefixes."""
     block = F.substring("pin", 1, 7)
     cond = None
@@ -149,7 +150,7 @@ def block_study(pins: DataFrame, singles: DataFrame, ranges: Sequence[tuple[str,
         lo, hi = sorted((lo, hi))
         c = (block >= F.lit(lo)) & (block <= F.lit(hi))
         cond = c if cond is None else (cond | c)
-    df = pins.where(cond).select("pin").distinct().join(singles.select("pin", "keypin"), "pin", "left")
+    df = with_keypin(pins.where(cond).select("pin").distinct(), keys)
     sizes = df.groupBy("keypin").agg(F.count(F.lit(1)).alias("size"))
     stats = sizes.agg(F.sum("size").alias("pins"), F.count(F.lit(1)).alias("projects"),
                       F.avg("size").alias("mean_size"),

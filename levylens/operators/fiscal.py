@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import RULES
 from ..functions import recode, safe_div
 from .common import bounded_broadcast, sum0d
+from .projects import with_project_id
 
 MUNICIPAL_SCENARIOS = ("current", "noInc", "noExe", "noAbate", "noTIFs", "neither", "vacant", "lowest")
 COUNTY_SCENARIOS = MUNICIPAL_SCENARIOS + ("noCommercInc", "noIndustInc", "noC6", "noC7", "noC8")
@@ -139,7 +140,7 @@ def _summary_aggs() -> list[Column]:
 def county_summary(panel: DataFrame, project_ids: DataFrame) -> DataFrame:
     """One row: counts, market value, incentive and TIF counts, levy, zero and class-2 bills."""
     c2 = F.col("class2") == 1
-    df = panel.join(project_ids.select("pin", "project_id"), "pin", "left")
+    df = with_project_id(panel, project_ids)
     out = df.agg(
         *_summary_aggs(),
         F.count_if(F.col("in_tif") == 1).alias("tif_pins"),

@@ -15,6 +15,7 @@ from ..config import RULES
 from ..functions import bool_int, class_num, is_incentive, safe_div, sorted_joined
 from ..session import checkpoint_root
 from .common import bounded_broadcast, distinct_parcels, exact_quantiles, sum0d
+from .projects import with_keypin
 
 
 def _flagged(parcel_years: DataFrame, columns=("class",)) -> DataFrame:
@@ -91,9 +92,9 @@ def incentive_transitions(parcel_years: DataFrame) -> DataFrame:
         F.count_if(F.col("_max") == 0).alias("never"))
 
 
-def event_order(panel: DataFrame, singles: DataFrame) -> DataFrame:
+def event_order(panel: DataFrame, keys: DataFrame) -> DataFrame:
     """Per project: first incentive year, first TIF year and which came first."""
-    df = panel.join(singles.select("pin", "keypin"), "pin", "left")
+    df = with_keypin(panel, keys)
     out = df.groupBy("keypin").agg(
         F.min(F.when(F.col("incentive") == 1, F.col("year"))).alias("first_incentive_year"),
         F.min(F.when(F.col("in_tif") == 1, F.col("year"))).alias("first_tif_year"))
@@ -153,9 +154,9 @@ def balanced_pins(parcel_years: DataFrame, base: int = RULES.growth_base, end: i
     return out.where(F.col("_n") == end - base + 1).select("pin", "first_class", "last_class")
 
 
-def project_year_panel(panel: DataFrame, singles: DataFrame) -> DataFrame:
+def project_year_panel(panel: DataFrame, keys: DataFrame) -> DataFrame:
     """Project-year sums, mean TIF membership, status and land-use label."""
-    df = panel.join(singles.select("pin", "keypin"), "pin", "left")
+    df = with_keypin(panel, keys)
     n = F.count(F.lit(1))
     out = df.groupBy("year", "keypin").agg(
         n.alias("pins"), F.sum("fmv").alias("fmv"), F.sum("exe_abate").alias("exe_abate"),

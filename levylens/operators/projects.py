@@ -101,16 +101,36 @@ def project_crosswalk(valuation_sheets: DataFrame) -> DataFrame:
     return members.unionByName(selves).distinct()
 
 
-def _best_key(xwalk: DataFrame) -> DataFrame:
+def crosswalk_keys(xwalk: DataFrame) -> DataFrame:
     """Per member pin: the key of its newest crosswalk year, then the lowest key."""
     return xwalk.groupBy("pin").agg(
         F.min_by("keypin", F.struct(-F.col("tax_year"), F.col("keypin"))).alias("keypin"))
 
 
+def with_keypin(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add each row's project key; parcels without one in ``keys`` are their own project.
+
+    Only the small crosswalk is joined, so the parcel table isn't read again.
+    """
+    return rows.join(keys.select("pin", "keypin"), "pin", "left").withColumn("keypin", F.coalesce("keypin", "pin"))
+
+
+def shared_project_ids(appeals: DataFrame, keys: DataFrame) -> DataFrame:
+    """``pin`` and ``project_id`` of parcels with an appeal, else with a crosswalk key."""
+    return appeals.select("pin", "appeal_id").join(keys.select("pin", "keypin"), "pin", "full").select(
+        "pin", F.coalesce("appeal_id", "keypin").alias("project_id"))
+
+
+def with_project_id(rows: DataFrame, project_ids: DataFrame) -> DataFrame:
+    """Add each row's project id; parcels without one in ``project_ids`` are their own project."""
+    return rows.join(project_ids.select("pin", "project_id"), "pin", "left").withColumn(
+        "project_id", F.coalesce("project_id", "pin"))
+
+
 def singleton_projects(parcel_years: DataFrame, xwalk: DataFrame) -> DataFrame:
     """Every parcel's project key; parcels outside the crosswalk are their own project."""
     pins = parcel_years.select("pin").distinct()
-    best = _best_key(xwalk)
+    best = crosswalk_keys(xwalk)
     df = pins.join(best, "pin", "left").select(
         "pin", F.coalesce("keypin", "pin").alias("keypin"),
         F.col("keypin").isNull().cast("int").alias("needs_keypin"))
@@ -173,12 +193,11 @@ def proration_groups(parcel_universe: DataFrame) -> DataFrame:
     return out.where(F.col("pins") >= 2)
 
 
-def project_id_resolution(parcel_years: DataFrame, appeals: DataFrame, singles: DataFrame) -> DataFrame:
+def project_id_resolution(parcel_years: DataFrame, appeals: DataFrame, keys: DataFrame) -> DataFrame:
     """Project id by precedence: newest appeal id, else crosswalk key, else the pin itself."""
     pins = parcel_years.select("pin").distinct()
     ap = appeals.select("pin", "appeal_id")
-    keys = singles.where(F.col("needs_keypin") == 0).select("pin", "keypin")
-    df = pins.join(ap, "pin", "left").join(keys, "pin", "left")
+    df = pins.join(ap, "pin", "left").join(keys.select("pin", "keypin"), "pin", "left")
     return df.select(
         "pin",
         F.coalesce("appeal_id", "keypin", "pin").alias("project_id"),
@@ -283,21 +302,20 @@ def year_pins(parcel_years: DataFrame, year: int, min_class: int | None = None)
     return df
 
 
-def project_members(parcel_years: DataFrame, year: int, singles: DataFrame, appeals: DataFrame) -> DataFrame:
+def project_members(parcel_years: DataFrame, year: int, keys: DataFrame, appeals: DataFrame) -> DataFrame:
     """Incentive-class pins of a year grouped by project key and newest appellant."""
     df = year_pins(parcel_years, year, min_class=599)
-    df = (df.join(singles.select("pin", "keypin"), "pin", "left")
-          .join(appeals.select("pin", "appellant"), "pin", "left"))
+    df = with_keypin(df, keys).join(appeals.select("pin", "appellant"), "pin", "left")
     return df.groupBy("keypin", "appellant").agg(
         F.count_distinct("pin").alias("pins"),
         F.array_sort(F.collect_set("pin")).alias("pin_set"),
         F.array_sort(F.collect_set("class")).alias("class_set"))
 
 
-def qualifying_projects(parcel_years: DataFrame, year: int, singles: DataFrame,
+def qualifying_projects(parcel_years: DataFrame, year: int, keys: DataFrame,
                         lo: int = 500, hi: int = 899) -> DataFrame:
     """All (pin, class) rows of projects whose highest class in the year lies in [lo, hi]."""
-    df = year_pins(parcel_years, year).join(singles.select("pin", "keypin"), "pin", "left")
+    df = with_keypin(year_pins(parcel_years, year), keys)
     top = df.groupBy("keypin").agg(F.max("class_num").alias("max_class"))
     out = df.join(top.where(F.col("max_class").between(lo, hi)), "keypin")
     return out.select("pin", "keypin", "class", "max_class")

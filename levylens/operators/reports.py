@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from ..config import RULES
 from ..functions import between_range, is_blank, normalize_pin, slugify
 from .common import rank_within
+from .projects import with_keypin
 
 KINDS = ("municipality", "township")
 
 
-def place_rows(cohort_rows: DataFrame, kind: str, singles: DataFrame) -> DataFrame:
+def place_rows(cohort_rows: DataFrame, kind: str, keys: DataFrame) -> DataFrame:
     """Cohort panel rows with ``place`` of the requested kind, ``other`` place and project key.
 
     Municipality is the code's municipal agency name; township is the name of
@@ -28,7 +29,7 @@ def place_rows(cohort_rows: DataFrame, kind: str, singles: DataFrame) -> DataFra
     place, other = (muni, town) if kind == "municipality" else (town, muni)
     df = cohort_rows.withColumns({"place": place, "other": F.when(~is_blank(other), other)})
     df = df.where(~is_blank("place"))
-    return df.join(singles.select("pin", "keypin"), "pin", "left")
+    return with_keypin(df, keys)
 
 
 def unique_slugs(places: DataFrame) -> DataFrame:
@@ -91,16 +92,14 @@ def place_directory(rows: DataFrame, kind: str, cohort_rows: DataFrame) -> DataF
     return out.select("place", slugify("place").alias("slug"), "pins", "projects", "overlaps")
 
 
-def pin_directory(cohort_year_rows: DataFrame, singles: DataFrame, appeals: DataFrame) -> DataFrame:
+def pin_directory(cohort_year_rows: DataFrame, keys: DataFrame, appeals: DataFrame) -> DataFrame:
     """Distinct (pin, project, places, appellant, report slug) entries for search.
 
     Matching on pin10 against the parcel universe adds no column and, since the
     output is distinct, no row; it is therefore not performed.
     """
-    df = (cohort_year_rows.select("pin", F.col("clean_name").alias("municipality"),
-                                  F.col("township_place").alias("township"))
-          .join(singles.select("pin", "keypin"), "pin", "left")
-          .join(appeals.select("pin", "appellant"), "pin", "left"))
+    named = cohort_year_rows.select("pin", F.col("clean_name").alias("municipality"), F.col("township_place").alias("township"))
+    df = with_keypin(named, keys).join(appeals.select("pin", "appellant"), "pin", "left")
     return df.select("pin", F.substring("pin", 1, 10).alias("pin10"), "keypin", "municipality", "township",
                      "appellant", slugify("municipality").alias("slug")).distinct()
 
@@ -122,7 +121,7 @@ def directory_search(directory: DataFrame, text: str, column: str | None = None,
     return ordered.offset(offset).limit(limit) if offset else ordered.limit(limit)
 
 
-def parcel_shapes(year_pins: DataFrame, parcel_universe: DataFrame, singles: DataFrame) -> DataFrame:
+def parcel_shapes(year_pins: DataFrame, parcel_universe: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per land parcel (pin10) of the year with shape, coordinates, project and classes."""
     df = year_pins.select("pin", "class").withColumn("pin10", F.substring("pin", 1, 10))
     per = df.groupBy("pin10").agg(F.min("pin").alias("_low"), F.array_sort(F.collect_set("class")).alias("classes"))
@@ -130,8 +129,7 @@ def parcel_shapes(year_pins: DataFrame, parcel_universe: DataFrame, singles: Dat
         per.select("pin10"), "pin10", "left_semi")
     shape = uni.groupBy("pin10").agg(F.min_by(F.struct("shape_wkt", "latitude", "longitude"),
                                               F.struct(F.col("shape_wkt").isNull(), F.col("pin"))).alias("_s"))
-    out = (per.join(shape, "pin10", "left")
-           .join(singles.select(F.col("pin").alias("_low"), "keypin"), "_low", "left"))
+    out = with_keypin(per.join(shape, "pin10", "left").withColumnRenamed("_low", "pin"), keys)
     return out.select("pin10", "keypin", "classes", "_s.latitude", "_s.longitude", "_s.shape_wkt")
 
 

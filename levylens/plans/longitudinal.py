@@ -10,7 +10,7 @@ from ..operators import coverage as co
 from ..operators import longitudinal as lo
 from ..operators import panel as pa
 from ..operators.common import distinct_parcels
-from .shared import appeals, crosswalk, project_ids, singles, tables
+from .shared import appeals, crosswalk, project_ids, keys, tables
 
 Y = RULES.default_year
 BASE, END = RULES.growth_base, RULES.growth_end
@@ -45,7 +45,7 @@ def incentive_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return lo.event_order(_tif_panel(t), singles(t))
+    return lo.event_order(_tif_panel(t), keys(t))
 
 
 def trajectory_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def balanced_pins(spark: SparkSession, data_dir: str, base: int = BASE, end: int
 
 
 def _project_year_panel(t, years=None) -> DataFrame:
-    return lo.project_year_panel(pa.measured_panel(t, years=years, places=False), singles(t))
+    return lo.project_year_panel(pa.measured_panel(t, years=years, places=False), keys(t))
 
 
 def project_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from ..config import RULES
 from ..operators import coverage as co
 from ..operators import linking as li
 from ..operators import projects as po
-from .shared import appeals, crosswalk, project_ids, singles, tables
+from .shared import appeals, crosswalk, keys, project_ids, singles, tables
 
 Y = RULES.default_year
 
@@ -59,7 +59,8 @@ def proration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return project_ids(tables(spark, data_dir))
+    t = tables(spark, data_dir)
+    return po.project_id_resolution(t.parcel_years, appeals(t), keys(t))
 
 
 def register_override_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +98,12 @@ def register_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_members(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
     t = tables(spark, data_dir)
-    return po.project_members(t.parcel_years, year, singles(t), appeals(t))
+    return po.project_members(t.parcel_years, year, keys(t), appeals(t))
 
 
 def qualifying_projects(spark: SparkSession, data_dir: str, year: int = Y, lo: int = 500, hi: int = 899) -> DataFrame:
     t = tables(spark, data_dir)
-    return po.qualifying_projects(t.parcel_years, year, singles(t), lo, hi)
+    return po.qualifying_projects(t.parcel_years, year, keys(t), lo, hi)
 
 
 def appellant_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ DEFAULT_BLOCK_RANGES = (("0000000", "9999999"),)
 def block_study(spark: SparkSession, data_dir: str, year: int = Y, ranges=DEFAULT_BLOCK_RANGES) -> DataFrame:
     """Project-size summary within block ranges (default: every block)."""
     t = tables(spark, data_dir)
-    return co.block_study(t.parcel_years.where(F.col("year") == year), singles(t), ranges)
+    return co.block_study(t.parcel_years.where(F.col("year") == year), keys(t), ranges)
 
 
 def mixed_projects(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:

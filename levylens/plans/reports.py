@@ -12,7 +12,7 @@ from ..config import RULES
 from ..operators import panel as pa
 from ..operators import projects as po
 from ..operators import reports as rp
-from .shared import appeals, singles, tables
+from .shared import appeals, keys, tables
 
 Y = RULES.default_year
 
@@ -25,7 +25,7 @@ def _cohort(t, year: int | None) -> DataFrame:
 def _place_rows(spark, data_dir, year, kind):
     t = tables(spark, data_dir)
     cohort = _cohort(t, year)
-    return t, cohort, rp.place_rows(cohort, kind, singles(t))
+    return t, cohort, rp.place_rows(cohort, kind, keys(t))
 
 
 def place_class_summary(spark: SparkSession, data_dir: str, year: int = Y, kind: str = "municipality") -> DataFrame:
@@ -49,7 +49,7 @@ def place_directory(spark: SparkSession, data_dir: str, kind: str = "municipalit
 
 def pin_directory(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
     t = tables(spark, data_dir)
-    return rp.pin_directory(_cohort(t, year), singles(t), appeals(t))
+    return rp.pin_directory(_cohort(t, year), keys(t), appeals(t))
 
 
 def directory_search(spark: SparkSession, data_dir: str, text: str = "law", column: str | None = None,
@@ -60,7 +60,7 @@ def directory_search(spark: SparkSession, data_dir: str, text: str = "law", colu
 def parcel_shapes(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
     t = tables(spark, data_dir)
     yp = t.parcel_years.where(F.col("year") == year).select("pin", "class").distinct()
-    return rp.parcel_shapes(yp, t.parcel_universe, singles(t))
+    return rp.parcel_shapes(yp, t.parcel_universe, keys(t))
 
 
 def shape_screen(spark: SparkSession, data_dir: str) -> DataFrame:

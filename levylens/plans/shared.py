@@ -16,6 +16,11 @@ def crosswalk(t: Tables) -> DataFrame:
     return po.project_crosswalk(t.valuation_sheets)
 
 
+def keys(t: Tables) -> DataFrame:
+    """Project keys of the parcels that worksheets name."""
+    return po.crosswalk_keys(crosswalk(t))
+
+
 def singles(t: Tables) -> DataFrame:
     return po.singleton_projects(t.parcel_years, crosswalk(t))
 
@@ -25,4 +30,4 @@ def appeals(t: Tables) -> DataFrame:
 
 
 def project_ids(t: Tables) -> DataFrame:
-    return po.project_id_resolution(t.parcel_years, appeals(t), singles(t))
+    return po.shared_project_ids(appeals(t), keys(t))

@@ -58,7 +58,7 @@ def test_project_id_precedence(spark):
                                    ("01000000000009", "01000000000002", 2022)],
                                   "keypin string, pin string, tax_year int")
     singles = po.singleton_projects(parcels, xwalk)
-    got = {r.pin: (r.project_id, r.source) for r in po.project_id_resolution(parcels, appeals, singles).collect()}
+    got = {r.pin: (r.project_id, r.source) for r in po.project_id_resolution(parcels, appeals, po.crosswalk_keys(xwalk)).collect()}
     assert got == {"01000000000001": ("AP1", "appeal"), "01000000000002": ("01000000000009", "keypin"),
                    "01000000000003": ("01000000000003", "pin")}
     sizes = {r.pin: r.pins_per_keypin for r in singles.collect()}
