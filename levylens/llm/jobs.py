@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, lines, mixing, packing, quality, simhash, substring, urls, wrapper
+from . import alignment, collocations, exact, linefield, lines, mixing, packing, quality, simhash, substring, urls, wrapper
 
 # Parts of a mixing cycle; all sources without an entry share the rest.
 SOURCE_PARTS = {"src0": 15, "src1": 10, "src2": 10, "src3": 10, "src4": 10}
@@ -28,14 +28,16 @@ URL_RULES = (
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 
+GOOD_SCORE = 0.7
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    """The tokenizer file that packing uses, in the folder named by ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file, by default the one for packing, in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +89,24 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_table(packing.pack(read(spark, data_dir, "documents"), vocabulary(), SEQUENCE_TOKENS, END_OF_DOCUMENT))
 
 
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the documents is held out, so their labels can test the scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~held_out)
+    scores = linefield.document_quality(docs, labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+                         "n_lines", "bad_lines")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its pairings are."""
+    return alignment.align(read(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
+
+
 def piece_table(packed: DataFrame) -> DataFrame:
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
