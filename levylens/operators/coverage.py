@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RULES
-from ..functions import between_range, normalize_pin, safe_div
+from ..functions import between_range, normalize_pin, safe_div, trim_ws
 from .common import exact_quantiles, sum0, sum0d
 from .projects import with_keypin, with_project_id
 
@@ -33,6 +33,55 @@ def incentive_breakdown(panel: DataFrame, project_ids: DataFrame) -> DataFrame:
                       F.when(adjusted != 0, safe_div(MULT * F.col("incentive_av"), adjusted)).alias("incentive_share"))
 
 
+def place_incentive_breakdown(panel: DataFrame, project_ids: DataFrame) -> DataFrame:
+    """Commercial and industrial parcels, projects and values per place: in total, by land use, by status and by both.
+
+    Parcels are first summed per place, project, land use and status. Of a project's few rows, the first one in
+    each grouping counts it there, so one aggregation gives exact projects at all four grains: a project with
+    both statuses counts under each, but once in the total.
+    """
+    inc = F.col("incentive") == 1
+    df = with_project_id(_cohort_rows(panel), project_ids).where("land_use != 'Land'")
+    df = df.withColumn("status", F.when(inc, F.lit("Incentive")).otherwise(F.lit("Non-Incentive")))
+    parts = df.groupBy("place", "project_id", "land_use", "status").agg(
+        F.count("*").alias("pins"), F.count_if(inc).alias("incentive_pins"), F.sum("av_clerk").alias("av"),
+        F.sum(F.when(inc, F.col("av_clerk"))).alias("incentive_av"))
+
+    def first_of(*by: str) -> F.Column:
+        rows = Window.partitionBy("place", "project_id", *by).orderBy("land_use", "status")
+        return (F.row_number().over(rows) == 1).cast("long")
+
+    parts = parts.withColumns({"_all": first_of(), "_use": first_of("land_use"), "_status": first_of("status")})
+    use, status, gid = F.col("land_use"), F.col("status"), F.grouping_id()
+    sums = parts.groupingSets([["place", "land_use", "status"], ["place", "land_use"], ["place", "status"], ["place"]],
+                              "place", "land_use", "status").agg(
+        *[sum0(c).alias(c) for c in ("pins", "incentive_pins", "av", "incentive_av")], gid.alias("_gid"), F.count("*").alias("_both"),
+        *[F.sum(c).alias(c) for c in ("_all", "_use", "_status")])
+    projects = (F.when(F.col("_gid") == 0, F.col("_both")).when(F.col("_gid") == 1, F.col("_use"))
+                .when(F.col("_gid") == 2, F.col("_status")).otherwise(F.col("_all")))
+    adjusted = ((MULT - 1) * F.col("incentive_av") + F.col("av")).cast("double")
+    return sums.select("place", F.coalesce(use, F.lit("All")).alias("land_use"), F.coalesce(status, F.lit("All")).alias("status"),
+                       "pins", "incentive_pins", projects.alias("projects"), "av", "incentive_av", adjusted.alias("adjusted_av"),
+                       F.when(adjusted != 0, safe_div(MULT * F.col("incentive_av"), adjusted)).alias("incentive_share"))
+
+
+def place_map_metrics(breakdown: DataFrame, place_boundaries: DataFrame) -> DataFrame:
+    """Each municipality's incentive share with its outlines, meeting on the name in lower case with single spaces.
+
+    Places without an outline and outlines without commercial or industrial parcels are kept.
+    """
+    def map_name(c: str) -> F.Column:
+        return F.regexp_replace(trim_ws(F.lower(c)), r"\s+", " ")
+
+    places = breakdown.where("land_use = 'All' and status = 'All' and place != 'Unincorporated'").select(
+        map_name("place").alias("map_name"), "place", "pins", "incentive_pins", "incentive_share")
+    outlines = place_boundaries.groupBy(map_name("boundary_name").alias("map_name")).agg(
+        F.count("*").alias("features"), F.array_sort(F.collect_list("shape_wkt")).alias("shapes"))
+    return outlines.join(places, "map_name", "full").select(
+        "map_name", "place", F.coalesce("features", F.lit(0)).alias("features"),
+        F.coalesce("shapes", F.array().cast("array<string>")).alias("shapes"), "pins", "incentive_pins", "incentive_share")
+
+
 def mixed_projects(year_pins: DataFrame, project_ids: DataFrame) -> DataFrame:
     """Projects whose incentive share of pins, rounded half-even to 3 places, lies strictly in (0, 1)."""
     ilo, ihi = RULES.incentive_range

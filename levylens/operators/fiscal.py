@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RULES
-from ..functions import recode, safe_div
-from .common import bounded_broadcast, sum0d
+from ..functions import is_blank, recode, safe_div, trim_ws
+from .common import bounded_broadcast, sum0, sum0d
 from .projects import with_project_id
 
 MUNICIPAL_SCENARIOS = ("current", "noInc", "noExe", "noAbate", "noTIFs", "neither", "vacant", "lowest")
@@ -26,8 +26,8 @@ def _restored(cond: Column) -> Column:
     return F.when(cond, safe_div(taxed, "loa") * RULES.full_loa).otherwise(taxed)
 
 
-def scenario_sums(df: DataFrame, by: list[str], county: bool = False) -> DataFrame:
-    """Levy and the tax base of every scenario, per group, in one aggregation."""
+def scenario_sums(df: DataFrame, by: list[str], county: bool = False, more: tuple[Column, ...] = ()) -> DataFrame:
+    """Levy and the tax base of every scenario, and ``more`` aggregates, per group, in one aggregation."""
     inc = F.col("incentive") == 1
     first = F.substring(F.col("class"), 1, 1)
     aggs = [
@@ -49,7 +49,7 @@ def scenario_sums(df: DataFrame, by: list[str], county: bool = False) -> DataFra
             sum0d(_restored(inc & (F.col("prop_type") == "Industrial"))).alias("noIndustInc_b"),
             *[sum0d(_restored(inc & (first == d))).alias(f"noC{d}_b") for d in ("6", "7", "8")],
         ]
-    return df.groupBy(*by).agg(*aggs)
+    return df.groupBy(*by).agg(*aggs, *more)
 
 
 def _bases(county: bool) -> dict[str, Column]:
@@ -93,39 +93,95 @@ def scenario_table(sums: DataFrame, by: list[str], county: bool = False) -> Data
                      (forgone_rate / 100 * (F.col("base") - F.col("B"))).alias("forgone"))
 
 
+def scenario_rates(df: DataFrame, by: list[str]) -> DataFrame:
+    """Per group and scenario: levy, base, and the rate and change rounded half-even.
+
+    A place with one tax code has that code's rate, often a tie like 6.665; rounding to nine places first
+    removes the noise of the sums, so ties don't depend on the order of rows.
+    """
+    rounded = [F.bround(F.round(c, 9), 2).alias(c) for c in ("rate", "change")]
+    return scenario_table(scenario_sums(df, by), by).select(*by, "scenario", "levy", "base", *rounded)
+
+
 def municipal_scenario_rates(panel: DataFrame) -> DataFrame:
-    """Per municipality and scenario: levy, base, and the rate and change rounded half-even."""
-    df = panel.where(F.col("place") != "Unincorporated")
-    table = scenario_table(scenario_sums(df, ["place"]), ["place"])
-    return table.select("place", "scenario", "levy", "base", F.bround("rate", 2).alias("rate"),
-                        F.bround("change", 2).alias("change"))
+    return scenario_rates(panel.where(F.col("place") != "Unincorporated"), ["place"])
+
+
+def township_scenario_rates(panel: DataFrame) -> DataFrame:
+    """The scenario rates with townships as places; parcels outside municipalities count too."""
+    return scenario_rates(panel.where(~is_blank("township_place")).withColumn("place", F.col("township_place")), ["place"])
 
 
 def county_scenario_rates(panel: DataFrame) -> DataFrame:
     return scenario_table(scenario_sums(panel, [], county=True), [], county=True)
 
 
+def _forgone(scenario: str) -> Column:
+    base = _bases(False)[scenario]
+    return _rate(F.col("L"), base) / 100 * (base - F.col("B"))
+
+
 def forgone_revenue(panel: DataFrame) -> DataFrame:
     """Per municipality, revenue forgone to each relief at its counterfactual rate."""
     df = panel.where(F.col("place") != "Unincorporated")
     s = scenario_sums(df, ["place"])
-    bases = _bases(False)
-    B = F.col("B")
-
-    def forgone(name: str) -> Column:
-        return _rate(F.col("L"), bases[name]) / 100 * (bases[name] - B)
-
-    rate_noinc = _rate(F.col("L"), bases["noInc"])
+    rate_noinc = _rate(F.col("L"), _bases(False)["noInc"])
     return s.select(
         "place",
-        forgone("noInc").alias("forgone_inc"),
-        forgone("noExe").alias("forgone_exe"),
-        forgone("noAbate").alias("forgone_abate"),
-        forgone("noTIFs").alias("forgone_tif"),
+        _forgone("noInc").alias("forgone_inc"),
+        _forgone("noExe").alias("forgone_exe"),
+        _forgone("noAbate").alias("forgone_abate"),
+        _forgone("noTIFs").alias("forgone_tif"),
         (rate_noinc / 100 * F.col("commercial_added")).alias("forgone_commercial"),
         (rate_noinc / 100 * F.col("industrial_added")).alias("forgone_industrial"))
 
 
+def naive_forgone_revenue(panel: DataFrame) -> DataFrame:
+    """Per municipality and kind of relief: revenue forgone at today's rates, and once rates have adjusted to the wider base."""
+    relieved = {"incentives": ("incentive_gap", "noInc"), "exemptions": ("exe_total_adj - exe_abate", "noExe"),
+                "abatements": ("exe_abate", "noAbate"), "increment": ("increment_eav", "noTIFs")}
+    naive = [sum0d(F.expr(value) * F.col("tax_code_rate") / 100).alias(f"naive_{name}") for name, (value, _) in relieved.items()]
+    sums = scenario_sums(panel.where("place != 'Unincorporated'"), ["place"], more=(*naive, F.avg("tax_code_rate").alias("mean_rate")))
+    kinds = F.array(*[F.struct(F.lit(name).alias("relief"), F.col(f"naive_{name}").alias("naive"), _forgone(scenario).alias("adjusted"))
+                      for name, (_, scenario) in relieved.items()])
+    return sums.select("place", F.explode(kinds).alias("k"), "mean_rate").select(
+        "place", "k.*", (F.col("k.naive") - F.col("k.adjusted")).alias("overstated"), "mean_rate")
+
+
+def tif_increment_by_place(code_shares: DataFrame, pin_shares: DataFrame) -> DataFrame:
+    """Increment value and revenue per year and place, as reported by tax code and by parcel.
+
+    Both inputs carry ``place``. Where only one side reports, the other's count is 0 and its sums are null.
+    """
+    codes = code_shares.groupBy("year", "place").agg(
+        F.count("*").alias("tif_codes"), F.sum("tax_code_frozen_eav").alias("code_frozen_eav"),
+        F.sum(F.greatest(F.col("tax_code_eav") - F.col("tax_code_frozen_eav"), F.lit(0.0))).alias("code_increment_eav"),
+        sum0d("tax_code_revenue").alias("code_revenue"))
+    pins = pin_shares.groupBy("year", "place").agg(
+        F.count_distinct("pin").alias("tif_pins"), F.sum("pin_frozen_eav").alias("pin_frozen_eav"),
+        F.sum(F.greatest("pin_increment_eav", F.lit(0.0))).alias("pin_increment_eav"), sum0d("pin_revenue").alias("pin_revenue"))
+    return codes.join(pins, ["year", "place"], "full").fillna(0, ["tif_codes", "tif_pins"])
+
+
+def appeal_outcomes(appeal_filings: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Per appellant and year: appealed parcels, assessed value taken off them and the tax on it.
+
+    ``parcels`` has one row per ``pin`` and ``tax_year`` with the first and final assessed value, ``e`` and
+    ``tax_code_rate``. An appellant's spellings that differ in case or spacing are one.
+    """
+    name = F.regexp_replace(trim_ws(F.lower("appellant")), r"\s+", " ")
+    cases = appeal_filings.select(F.when(is_blank("appellant"), F.lit("unknown")).otherwise(name).alias("appellant"),
+                                  "pin", "tax_year").distinct()
+    cut = F.col("av_mailed") - F.col("av_clerk")
+    out = cases.join(parcels, ["pin", "tax_year"], "left").withColumn("cut", cut).withColumn(
+        "mailed", F.when(F.col("cut").isNotNull(), F.col("av_mailed"))).groupBy("appellant", "tax_year").agg(
+        F.count("*").alias("cases"), F.count("cut").alias("valued"), F.count_if(F.col("cut") > 0).alias("reduced"),
+        sum0("mailed").alias("av_mailed"), sum0("cut").alias("av_cut"),
+        sum0d(F.col("cut") * F.col("e") * F.col("tax_code_rate") / 100).alias("tax_cut"))
+    share = F.when(F.col("av_mailed") != 0, safe_div("av_cut", "av_mailed"))
+    return out.select("appellant", "tax_year", "cases", "valued", "reduced", "av_mailed", "av_cut", share.alias("cut_share"), "tax_cut")
+
+
 def _summary_aggs() -> list[Column]:
     inc = F.col("incentive") == 1
     return [

@@ -33,6 +33,20 @@ def class_history(parcel_years: DataFrame) -> DataFrame:
     return per.withColumn("slot", F.row_number().over(w).cast("int"))
 
 
+def class_spells(parcel_years: DataFrame) -> DataFrame:
+    """Each pin's runs of successive rows in one major class (the first character; null is one of its own).
+
+    A year without a row doesn't end a spell, and a class that returns starts a new one.
+    """
+    df = distinct_parcels(parcel_years, ["class"]).withColumn("major_class", F.substring("class", 1, 1))
+    history = Window.partitionBy("pin").orderBy("year")
+    starts = F.row_number().over(history).eqNullSafe(1) | ~F.col("major_class").eqNullSafe(F.lag("major_class").over(history))
+    df = df.withColumn("_start", starts.cast("int")).withColumn("spell", F.sum("_start").over(history).cast("int"))
+    return df.groupBy("pin", "spell", "major_class").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").alias("years_held"),
+        F.array_sort(F.collect_set("class")).alias("classes"))
+
+
 def class_history_wide(parcel_years: DataFrame, xwalk: DataFrame) -> DataFrame:
     """Three class slots per pin, full-joined with the pins' newest crosswalk keys."""
     hist = class_history(parcel_years)
@@ -113,14 +127,15 @@ def _always_never(flag_col: str):
     return F.when(k == n, F.lit("Always")).when(k == 0, F.lit("Never")).otherwise(F.lit("Changes"))
 
 
-def trajectory_labels(panel: DataFrame) -> DataFrame:
+def trajectory_labels(panel: DataFrame, *more) -> DataFrame:
+    """Labels of each pin's history of incentive class, TIF and land use; ``more`` aggregates are added as they are."""
     n = F.count(F.lit(1))
     land = (F.when(F.count_if(F.col("land_use") == "Commercial") == n, F.lit("Always Commercial"))
             .when(F.count_if(F.col("land_use") == "Industrial") == n, F.lit("Always Industrial"))
             .otherwise(F.lit("Changes Land Use At Some Point")))
     return panel.groupBy("pin").agg(_always_never("incentive").alias("incent_change"),
                                     _always_never("in_tif").alias("tif_change"),
-                                    land.alias("landuse_change"))
+                                    land.alias("landuse_change"), *more)
 
 
 def reassessment_calendar(panel: DataFrame, tax_years: DataFrame) -> DataFrame:
@@ -234,6 +249,34 @@ def group_growth_index(panel: DataFrame) -> DataFrame:
                       F.when(F.col("_f.pins") != 0, safe_div("pins", "_f.pins")).alias("pins_index"))
 
 
+def complete_histories(panel: DataFrame, base: int, end: int) -> DataFrame:
+    """Labels of the pins with a row in every year of the span, judged on the span alone.
+
+    Each year sets a bit, so completeness and labels come from one aggregation.
+    """
+    years = F.bit_or(F.expr(f"shiftleft(1L, year - {base})"))
+    rows = panel.where(F.col("year").between(base, end))
+    return trajectory_labels(rows, years.alias("_years")).where(F.col("_years") == (1 << end - base + 1) - 1).drop("_years")
+
+
+def balanced_growth_index(panel: DataFrame, base: int = RULES.growth_base, end: int = RULES.growth_end) -> DataFrame:
+    """Yearly pins and FMV of parcels present in every year, by current labels and by history, indexed to the first year.
+
+    Histories are also given per single label, the other one reading 'All'.
+    """
+    rows = panel.where(F.col("year").between(base, end)).join(complete_histories(panel, base, end), "pin")
+    status = F.when(F.col("incentive") == 1, F.lit("Incentive")).otherwise(F.lit("Non-Incentive"))
+    every, use, inc = F.lit("All"), F.col("landuse_change"), F.col("incent_change")
+    labels = F.array(*[F.struct(F.lit(g).alias("grouping"), a.alias("land_use"), b.alias("incentive")) for g, a, b in (
+        ("current", F.coalesce("land_use", F.lit("Other")), status), ("history", use, inc), ("history", use, every), ("history", every, inc))])
+    by = ["grouping", "land_use", "incentive"]
+    sums = rows.select("year", "fmv", F.explode(labels).alias("_l")).groupBy("_l", "year").agg(
+        F.count("*").alias("pins"), sum0d("fmv").alias("fmv")).select("_l.*", "year", "pins", "fmv")
+    first = sums.groupBy(*by).agg(F.min_by(F.struct("pins", "fmv"), "year").alias("_f"))
+    return sums.join(first, by).select(*by, "year", "pins", "fmv", *[
+        F.when(F.col(f"_f.{c}") != 0, safe_div(c, f"_f.{c}")).alias(f"{c}_index") for c in ("pins", "fmv")])
+
+
 def value_trends(panel: DataFrame) -> DataFrame:
     """FMV, AV and parcel counts per (year, land use) and per year in one grouping-sets pass."""
     g = panel.rollup("year", "land_use").agg(

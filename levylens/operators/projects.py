@@ -224,44 +224,19 @@ def override_rules_frame(spark, rules) -> DataFrame:
     return spark.createDataFrame(rows, "rule_no int, label string, lo string, hi string")
 
 
-RANGE_RULE_BROADCAST_LIMIT = 100_000
-
-
-def _range_hits(pins: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Pins inside inclusive text ranges (lo <= pin <= hi).
-
-    A short rule list is broadcast and matched by a range condition. A longer
-    one is split into pieces within one 2-digit area prefix and joined on that
-    prefix with the range as a residual condition, so no pair of pin and rule
-    from different areas is ever formed.
-    """
-    from .common import bounded_broadcast
-
-    if ranges.limit(RANGE_RULE_BROADCAST_LIMIT + 1).count() <= RANGE_RULE_BROADCAST_LIMIT:
-        rng = bounded_broadcast(ranges, RANGE_RULE_BROADCAST_LIMIT).alias("r")
-        return pins.alias("p").join(
-            rng, (F.col("p.pin") >= F.col("r.lo")) & (F.col("p.pin") <= F.col("r.hi"))).select(
-            F.col("p.pin").alias("pin"), "r.rule_no", "r.label")
-    areas = F.sequence(F.substring("lo", 1, 2).cast("int"), F.substring("hi", 1, 2).cast("int"))
-    pieces = ranges.select("rule_no", "label", "lo", "hi", F.explode(areas).alias("_a")).select(
-        "rule_no", "label", F.lpad(F.col("_a").cast("string"), 2, "0").alias("_area"),
-        F.greatest("lo", F.concat(F.lpad(F.col("_a").cast("string"), 2, "0"), F.lit("0" * 12))).alias("_lo"),
-        F.least("hi", F.concat(F.lpad(F.col("_a").cast("string"), 2, "0"), F.lit("9" * 12))).alias("_hi"))
-    keyed = pins.withColumn("_area", F.substring("pin", 1, 2))
-    hits = keyed.join(pieces, "_area").where((F.col("pin") >= F.col("_lo")) & (F.col("pin") <= F.col("_hi")))
-    return hits.select("pin", "rule_no", "label")
-
-
 def project_overrides(parcel_years: DataFrame, rules: DataFrame) -> DataFrame:
     """Pins matched by a rule, labelled by the earliest matching rule.
 
-    Exact pins join by equality; ranges join by ``lo <= pin <= hi`` (see
-    ``_range_hits``). The earliest rule wins through one grouped ``min_by``.
+    Listed pins join by equality, ranges by ``ranges.first_range_rule``. The
+    earliest rule wins through one grouped ``min_by``.
     """
+    from .ranges import first_range_rule
+
     pins = parcel_years.select("pin").distinct()
-    exact = rules.where(F.col("lo") == F.col("hi")).select("rule_no", "label", F.col("lo").alias("pin"))
-    ranges = rules.where(F.col("lo") != F.col("hi"))
-    hits = pins.join(exact, "pin").unionByName(_range_hits(pins, ranges))
+    hits = pins.join(rules.where("lo = hi").select("rule_no", "label", F.col("lo").alias("pin")), "pin")
+    ranges = rules.where("lo != hi")
+    if not ranges.isEmpty():
+        hits = hits.unionByName(first_range_rule(pins, ranges).select("pin", "rule_no", "label"))
     return hits.groupBy("pin").agg(F.min_by(F.struct("label", "rule_no"), F.col("rule_no")).alias("_r")) \
         .select("pin", "_r.label", "_r.rule_no")
 

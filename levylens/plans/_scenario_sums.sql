@@ -15,7 +15,7 @@ sums AS (
     coalesce(sum(CASE WHEN incentive = 1 AND substr(class, 1, 1) = '6' THEN taxed_eav / loa * 0.25 ELSE taxed_eav END), 0) AS noc6,
     coalesce(sum(CASE WHEN incentive = 1 AND substr(class, 1, 1) = '7' THEN taxed_eav / loa * 0.25 ELSE taxed_eav END), 0) AS noc7,
     coalesce(sum(CASE WHEN incentive = 1 AND substr(class, 1, 1) = '8' THEN taxed_eav / loa * 0.25 ELSE taxed_eav END), 0) AS noc8
-  FROM typed WHERE year = 2023 {where}
+  FROM typed WHERE {where}
   {group_by}),
 bases AS (
   SELECT {group_cols} L, B, s.scenario, s.base, noinc, com_added, ind_added FROM sums,

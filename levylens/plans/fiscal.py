@@ -9,6 +9,8 @@ from ..config import RULES
 from ..operators import fiscal as fo
 from ..operators import panel as pa
 from ..operators import projects as po
+from ..operators.common import distinct_parcels
+from ..session import scratch_path
 from .shared import project_ids, tables
 
 Y = RULES.default_year
@@ -31,15 +33,40 @@ def write_scenario_rates(spark: SparkSession, data_dir: str, out_path: str,
     panel = pa.measured_panel(t, years=span)
     if years:
         panel = panel.where(F.col("year").isin(years))
-    df = panel.where(F.col("place") != "Unincorporated")
-    table = fo.scenario_table(fo.scenario_sums(df, ["year", "place"]), ["year", "place"])
-    table = table.select("year", "place", "scenario", "levy", "base", F.bround("rate", 2).alias("rate"),
-                         F.bround("change", 2).alias("change"))
+    table = fo.scenario_rates(panel.where(F.col("place") != "Unincorporated"), ["year", "place"])
     (table.repartition("year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(out_path))
     return spark.read.parquet(out_path)
 
 
+def scenario_rates_by_year(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The municipal scenario rates of every year, written as a table partitioned by year."""
+    table = write_scenario_rates(spark, data_dir, out_path or scratch_path(spark, "scenario-rates"))
+    return table.select("year", "place", "scenario", "levy", "base", "rate", "change")
+
+
+def township_scenario_rates(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
+    return fo.township_scenario_rates(pa.measured_panel(tables(spark, data_dir), year=year))
+
+
+def naive_forgone_revenue(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
+    return fo.naive_forgone_revenue(pa.measured_panel(tables(spark, data_dir), year=year))
+
+
+def tif_increment_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    codes = pa.tax_code_dim(t.tax_code_rates, t.agencies).select("year", "tax_code_num", "clean_name")
+    return fo.tif_increment_by_place(pa.attach_codes(t.tif_code_shares, codes), pa.attach_codes(t.tif_pin_shares, codes))
+
+
+def appeal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    codes = t.tax_code_rates.groupBy("year", "tax_code_num").agg(F.max("tax_code_rate").alias("tax_code_rate"), F.lit(None).alias("clean_name"))
+    parcels = pa.attach_eq(pa.attach_codes(distinct_parcels(t.parcel_years, ["tax_code_num", "av_mailed", "av_clerk"]), codes), t.tax_years)
+    return fo.appeal_outcomes(t.appeal_filings, parcels.select(
+        "pin", F.col("year").alias("tax_year"), "av_mailed", "av_clerk", "e", "tax_code_rate"))
+
+
 def county_scenario_rates(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
     return fo.county_scenario_rates(pa.measured_panel(tables(spark, data_dir), year=year))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import RULES
 from ..operators import coverage as co
+from ..operators import events as ev
 from ..operators import longitudinal as lo
 from ..operators import panel as pa
 from ..operators.common import distinct_parcels
@@ -26,6 +27,28 @@ def class_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lo.class_history(tables(spark, data_dir).parcel_years)
 
 
+def class_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lo.class_spells(tables(spark, data_dir).parcel_years)
+
+
+def incentive_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return ev.incentive_event_study(pa.cohort_panel(t), t.tax_years)
+
+
+def balanced_growth_index(spark: SparkSession, data_dir: str, base: int = BASE, end: int = END) -> DataFrame:
+    return lo.balanced_growth_index(pa.cohort_panel(tables(spark, data_dir), years=(base, end)), base, end)
+
+
+def place_incentive_breakdown(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
+    t = tables(spark, data_dir)
+    return co.place_incentive_breakdown(pa.measured_panel(t, year=year, tif=False), project_ids(t))
+
+
+def place_map_metrics(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
+    return co.place_map_metrics(place_incentive_breakdown(spark, data_dir, year), tables(spark, data_dir).place_boundaries)
+
+
 def class_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return lo.class_history_wide(t.parcel_years, crosswalk(t))

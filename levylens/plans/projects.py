@@ -9,6 +9,7 @@ from ..config import RULES
 from ..operators import coverage as co
 from ..operators import linking as li
 from ..operators import projects as po
+from ..operators import ranges as ra
 from .shared import appeals, crosswalk, keys, project_ids, singles, tables
 
 Y = RULES.default_year
@@ -42,6 +43,17 @@ def project_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalk(tables(spark, data_dir))
 
 
+def worksheet_range_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels that worksheets name only as part of a range."""
+    t = tables(spark, data_dir)
+    return ra.worksheet_range_members(t.valuation_sheets, t.parcel_universe, crosswalk(t))
+
+
+def project_linking_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return li.project_linking_scores(t.appeal_filings, t.deed_transfers, crosswalk(t))
+
+
 def singleton_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return singles(tables(spark, data_dir))
 

@@ -45,6 +45,7 @@ SCHEMAS = {
     "parcel_universe": _schema(("pin", S), ("pin10", S), ("class", S), ("proration_key_pin", S),
                                ("proration_rate", D), ("mailing_name", S), ("nbhd_code", S),
                                ("latitude", D), ("longitude", D), ("shape_wkt", S)),
+    "place_boundaries": _schema(("boundary_name", S), ("feature_no", I), ("shape_wkt", S)),
     "incentive_register": _schema(("control_id", S), ("pin_text", S), ("class", S), ("status", S),
                                   ("start_year", S)),
 }

@@ -89,13 +89,11 @@ def test_register_keys(spark):
     assert got[None].key_pin == "01000000000004" and got[None].start_years is None
 
 
-def test_range_rules_beyond_broadcast_bound_match_the_same(spark, monkeypatch):
+def test_overlapping_range_rules_across_areas(spark):
     pins = ["01000000000001", "01999999999999", "02000000000005", "03000000000000", "04000000000000"]
     parcels = frame(spark, "parcel_years", [parcel_row(p, 2023, "517") for p in pins])
     rules = po.override_rules_frame(spark, [("A", ("01000000000001", "02000000000009")),
                                             ("B", ("02000000000000", "03500000000000"))])
-    small = {r.pin: (r.label, r.rule_no) for r in po.project_overrides(parcels, rules).collect()}
-    monkeypatch.setattr(po, "RANGE_RULE_BROADCAST_LIMIT", 0)
-    large = {r.pin: (r.label, r.rule_no) for r in po.project_overrides(parcels, rules).collect()}
-    assert small == large == {"01000000000001": ("A", 1), "01999999999999": ("A", 1),
-                              "02000000000005": ("A", 1), "03000000000000": ("B", 2)}
+    got = {r.pin: (r.label, r.rule_no) for r in po.project_overrides(parcels, rules).collect()}
+    assert got == {"01000000000001": ("A", 1), "01999999999999": ("A", 1),
+                   "02000000000005": ("A", 1), "03000000000000": ("B", 2)}
