@@ -23,8 +23,10 @@ from ..session import checkpoint_root
 from .alignment import counted
 from .bytetext import joined_bytes, parts, span_hashes
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 FILTER_BITS = 27
+COUNT_BITS = 40  # upper bits by which fingerprints are counted; runs that share them can only let each other pass
+HELD = 200_000  # phrases that a task sums up before it sends them on
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACES, BREAKS = np.frombuffer(b" \t", np.uint8), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
@@ -111,12 +113,13 @@ def words_of(batch: pa.RecordBatch) -> Iterator[tuple[Words, pa.Array]]:
 
 
 def fingerprint_counts(texts: DataFrame, new: tuple[int, ...], frequent: np.ndarray) -> DataFrame:
-    """``fingerprint`` and occurrences ``n`` of the runs of ``new`` lengths."""
+    """``fingerprint`` (its upper ``COUNT_BITS``) and occurrences ``n`` of the runs of ``new`` lengths."""
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [counted(np.concatenate([f for size, _, f in words.phrases(new[-1], known.value, new) if size in new]))
+            held = [counted(np.concatenate([f for size, _, f in words.phrases(new[-1], known.value, new) if size in new])
+                            >> np.uint64(64 - COUNT_BITS))
                     for words, _ in words_of(batch)]
             if held:
                 keys, n = counted(*map(np.concatenate, zip(*held)))
@@ -127,9 +130,9 @@ def fingerprint_counts(texts: DataFrame, new: tuple[int, ...], frequent: np.ndar
 
 def mark(frequent: np.ndarray, fingerprints: DataFrame) -> np.ndarray:
     """The bit map with more fingerprints in it; its size bounds what reaches the driver."""
-    place = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)
-    rows = fingerprints.groupBy(F.shiftright(place, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    place = F.shiftright("fingerprint", COUNT_BITS - FILTER_BITS)
+    rows = fingerprints.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
     frequent = frequent.copy()
     frequent[rows["at"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
     return frequent
@@ -148,29 +151,32 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFr
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str | None, int], list[int]] = {}
+
+        def sums() -> pa.RecordBatch:
+            columns = [*zip(*held), *zip(*held.values())] or [()] * 6
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, ("string", "string", *["int64"] * 4))],
+                                              ["lang", "phrase", "size", "n", "doc_id", "at"])
+
         for batch in batches:
-            ids, (_, ends) = batch["doc_id"], joined_bytes(batch["text"])
-            begins = np.r_[0, ends]
-            done = 0
+            ids, (_, ends), done = batch["doc_id"].to_pylist(), joined_bytes(batch["text"]), 0
             for words, langs in words_of(batch):
-                codes = langs.indices.to_numpy()
-                totals = np.bincount(codes[words.text], minlength=len(langs.dictionary))
-                lang, phrase, sizes, n = [np.arange(len(totals))], [None] * len(totals), [np.zeros(len(totals), int)], [totals]
-                text, at = [np.zeros(len(totals), int)], [np.zeros(len(totals), int)]
+                names, codes = langs.dictionary.to_pylist(), langs.indices.to_numpy()
+                for lang, n in zip(names, np.bincount(codes[words.text], minlength=len(names)).tolist()):
+                    held.setdefault((lang, None, 0), [0, None, None])[0] += n
+                written = words.written.tobytes()
                 for size, first, found in words.phrases(longest, known.value):
                     for one, times in words.distinct(size, first, found):
-                        whole = words.written.tobytes()
-                        phrase += [whole[a:b - 1].decode() for a, b in zip(words.offsets[one], words.offsets[one + size])]
-                        lang.append(codes[words.text[one]])
-                        sizes.append(np.full(len(one), size))
-                        n.append(times)
-                        text.append(words.text[one])
-                        at.append(words.starts[one] + done - begins[words.text[one]])
-                lang, sizes, n, text, at = map(np.concatenate, (lang, sizes, n, text, at))
-                yield pa.RecordBatch.from_arrays(
-                    [langs.dictionary.take(pa.array(lang)), pa.array(phrase, "string"), pa.array(sizes), pa.array(n),
-                     ids.take(pa.array(text)), pa.array(at)], ["lang", "phrase", "size", "n", "doc_id", "at"])
+                        text = words.text[one]
+                        at = words.starts[one] + done - np.r_[0, ends][text]
+                        for lang, start, stop, n, t, a in zip(*(x.tolist() for x in (
+                                codes[text], words.offsets[one], words.offsets[one + size], times, text, at))):
+                            held.setdefault((names[lang], written[start:stop - 1].decode(), size), [0, ids[t], a])[0] += n
+                if len(held) > HELD:
+                    yield sums()
+                    held.clear()
                 done += words.length
+        yield sums()
 
     found = texts.mapInArrow(write, "lang string, phrase string, size long, n long, doc_id long, at long")
     sums = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "at")).alias("seen"))

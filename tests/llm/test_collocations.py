@@ -44,6 +44,7 @@ def rows():
 @pytest.mark.parametrize("part", [200, 4 << 20])
 def test_phrases_match_plain_counts(spark, rows, part, monkeypatch):
     monkeypatch.setattr(collocations, "PART_BYTES", part)
+    monkeypatch.setattr(collocations, "HELD", part)
     docs = spark.createDataFrame([(i, *r, 1) for i, r in enumerate(rows)], "doc_id long, lang string, text string, n int").repartition(3)
     for top, least in ((2000, 12), (7, 5)):
         got = sorted(tuple(r) for r in collocations.collocations(docs, top, least).collect())
