@@ -253,6 +253,14 @@ def agency_allocation(panel: DataFrame, tax_code_rates: DataFrame) -> DataFrame:
     return lines.unionByName(tif)
 
 
+def tax_code_totals(panel: DataFrame) -> DataFrame:
+    """District and TIF tax per year and tax code, in the form of parcel rows, so that few rows meet the agencies."""
+    tif = F.col("final_tax_to_tif")
+    return panel.groupBy("year", "tax_code_num").agg(
+        F.sum("final_tax_to_dist").alias("final_tax_to_dist"), F.sum(F.when(tif > 0, tif)).alias("final_tax_to_tif")).withColumn(
+        "pin", F.lit(None).cast("string"))
+
+
 AGENCY_TYPE_FOLDS = {"GEN ASST": "MUNI", "PARK": "MUNI", "INFRA": "MUNI", "LIBRARY": "MUNI",
                      "MOSQUITO": "MISC", "WATER": "MISC"}
 KEPT_AGENCY_TYPES = ("COUNTY", "MUNI", "SCHOOL", "TOWNSHIP", "SANITARY", "FIRE", "MISC", "TIF")

@@ -70,22 +70,62 @@ def class_changes(parcel_years: DataFrame, y0: int = 2021, y1: int = 2023) -> Da
     return wide.where(both & ~F.col("class_y0").eqNullSafe(F.col("class_y1"))).select("pin", "class_y0", "class_y1")
 
 
-def _all_years_pins(df: DataFrame) -> DataFrame:
-    span = RULES.panel_span
-    yrs = df.where(F.col("year").between(RULES.first_year, RULES.last_year))
-    return yrs.groupBy("pin").agg(F.count_distinct("year").alias("_n")).where(F.col("_n") == span).select("pin")
+MASK_YEAR = 1980  # year of the lowest of 64 bits
 
 
-def presence_counts(parcel_years: DataFrame) -> DataFrame:
-    df = _flagged(parcel_years)
-    full = _all_years_pins(df).withColumn("_full", F.lit(1))
-    df = df.join(full, "pin", "left")
-    return df.groupBy("year").agg(
-        F.count_distinct("pin").alias("pins"),
-        F.count_distinct(F.when(F.col("incentive") == 1, F.col("pin"))).alias("incentive_pins"),
-        F.count_distinct(F.substring("pin", 1, 10)).alias("parcels"),
-        F.count_distinct(F.substring("pin", 1, 7)).alias("blocks"),
-        F.count_distinct(F.when(F.col("_full") == 1, F.col("pin"))).alias("all_years_pins"))
+def _year_bit(year) -> F.Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), year - F.lit(MASK_YEAR))
+
+
+def presence_masks(parcel_years: DataFrame) -> DataFrame:
+    """How many pins, land parcels and blocks share each pattern of years, as exact counts that can be added up.
+
+    ``years`` has a bit per year with a row, ``incentive`` one per year with an incentive class; ``kind`` is pin,
+    parcel or block and ``n`` their number. Any count over years follows from this small table.
+    """
+    bit = _year_bit(F.col("year"))
+    pins = _flagged(parcel_years).groupBy("pin").agg(
+        F.bit_or(bit).alias("years"), F.bit_or(F.when(F.col("incentive") == 1, bit).otherwise(F.lit(0).cast("long"))).alias("incentive"))
+    ids = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.substring("pin", 1, width).alias("id"))
+                              for kind, width in (("parcel", 10), ("block", 7))]))
+    wider = pins.select(ids.alias("k"), "years", "incentive").groupBy("k").agg(
+        F.bit_or("years").alias("years"), F.bit_or("incentive").alias("incentive"))
+    both = pins.select(F.lit("pin").alias("kind"), "years", "incentive").unionByName(wider.select("k.kind", "years", "incentive"))
+    return both.groupBy("kind", "years", "incentive").agg(F.count("*").alias("n"))
+
+
+def _number(kind: str, *conditions: F.Column) -> F.Column:
+    hit = F.col("kind") == kind
+    for c in conditions:
+        hit = hit & c
+    return F.sum(F.when(hit, F.col("n")).otherwise(F.lit(0)))
+
+
+def presence_counts(masks: DataFrame) -> DataFrame:
+    """Per year: pins, incentive pins, land parcels, blocks, and pins with a row in every year of the panel."""
+    span = ((1 << RULES.panel_span) - 1) << RULES.first_year - MASK_YEAR
+    held = F.filter(F.sequence(F.lit(MASK_YEAR), F.lit(MASK_YEAR + 63)), lambda y: F.col("years").bitwiseAND(_year_bit(y)) != 0)
+    return masks.withColumn("year", F.explode(held)).groupBy("year").agg(
+        _number("pin").alias("pins"), _number("pin", F.col("incentive").bitwiseAND(_year_bit(F.col("year"))) != 0).alias("incentive_pins"),
+        _number("parcel").alias("parcels"), _number("block").alias("blocks"),
+        _number("pin", F.col("years").bitwiseAND(F.lit(span)) == span).alias("all_years_pins"))
+
+
+def panel_span_counts(masks: DataFrame) -> DataFrame:
+    """For each span between two years of the table: pins seen at all and in every year, incentive pins, parcels and blocks."""
+    checkpoint_root(masks.sparkSession)
+    masks = masks.checkpoint()
+    seen = masks.agg(F.bit_or("years")).first()[0] or 0
+    years = [i for i in range(64) if seen >> i & 1]
+    spans = [F.struct(F.lit(MASK_YEAR + a).alias("first_year"), F.lit(MASK_YEAR + b).alias("last_year"),
+                      F.lit((2 << b) - (1 << a)).cast("long").alias("span")) for a in years for b in years if a <= b]
+    each = F.explode(F.array(*spans)) if spans else F.explode(F.expr("cast(array() as array<struct<first_year: int, last_year: int, span: long>>)"))
+    rows = masks.withColumn("s", each).select("*", "s.*")
+    met = F.col("years").bitwiseAND(F.col("span"))
+    return rows.groupBy("first_year", "last_year").agg(
+        _number("pin", met != 0).alias("any_pins"), _number("pin", met == F.col("span")).alias("all_pins"),
+        _number("pin", F.col("incentive").bitwiseAND(F.col("span")) != 0).alias("incentive_pins"),
+        _number("parcel", met != 0).alias("parcels"), _number("block", met != 0).alias("blocks"))
 
 
 def incentive_transitions(parcel_years: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def agency_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_agency_type(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    lines = fo.agency_allocation(pa.measured_panel(t, places=False), t.tax_code_rates)
+    lines = fo.agency_allocation(fo.tax_code_totals(pa.measured_panel(t, places=False)), t.tax_code_rates)
     return fo.revenue_by_agency_type(lines, t.agencies)
 
 

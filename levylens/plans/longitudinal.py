@@ -59,7 +59,11 @@ def class_changes(spark: SparkSession, data_dir: str, y0: int = 2021, y1: int =
 
 
 def presence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lo.presence_counts(tables(spark, data_dir).parcel_years)
+    return lo.presence_counts(lo.presence_masks(tables(spark, data_dir).parcel_years))
+
+
+def panel_span_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lo.panel_span_counts(lo.presence_masks(tables(spark, data_dir).parcel_years))
 
 
 def incentive_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

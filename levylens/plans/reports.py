@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RULES
+from ..functions import slugify
 from ..operators import panel as pa
 from ..operators import projects as po
 from ..operators import reports as rp
@@ -109,11 +110,11 @@ def export_place_reports(spark: SparkSession, data_dir: str, out_root: str, year
     spark.createDataFrame([(run_id, kind, year)], "run_id string, kind string, year int").write.mode(
         "append").parquet(f"{out_root.rstrip('/')}/_runs")
     rows.unpersist()
-    written = spark.read.parquet(run_dir)
-    summary = written.groupBy("place", "slug").agg(
+    written = spark.read.schema(combined.schema).parquet(run_dir)  # stated, as without places there is no file
+    summary = written.groupBy("place").agg(
         F.count_if(F.col("table") == "class_summary").alias("class_rows"),
         F.count_if(F.col("table") == "project_summary").alias("project_rows"))
-    return summary.select("place", "slug", "class_rows", "project_rows"), run_dir
+    return summary.select("place", slugify("place").alias("slug"), "class_rows", "project_rows"), run_dir
 
 
 def latest_place_reports(spark: SparkSession, out_root: str) -> DataFrame:

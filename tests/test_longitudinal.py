@@ -17,6 +17,17 @@ def test_class_history_overlapping_spells(spark):
     assert (got["663"].years_held, got["663"].slot) == (1, 2)
 
 
+def test_presence_follows_from_year_patterns(spark):
+    held = {"01000000010001": {2010: "663", 2011: "517"}, "01000000010002": {2011: "700"}, "01000000020000": {2010: None, 2013: "EX"}}
+    rows = [parcel_row(p, y, c) for p, own in held.items() for y, c in own.items()]
+    masks = lo.presence_masks(frame(spark, "parcel_years", rows + rows[:2]))
+    assert sorted(tuple(r) for r in lo.presence_counts(masks).collect()) == [
+        (2010, 2, 1, 2, 1, 0), (2011, 2, 1, 1, 1, 0), (2013, 1, 0, 1, 1, 0)]
+    spans = {(r.first_year, r.last_year): tuple(r)[2:] for r in lo.panel_span_counts(masks).collect()}
+    assert spans[2010, 2011] == (3, 1, 2, 2, 1) and spans[2010, 2013] == (3, 0, 2, 2, 1) and spans[2011, 2013] == (3, 0, 1, 2, 1)
+    assert len(spans) == 6 and lo.panel_span_counts(masks.limit(0)).count() == 0
+
+
 def test_incentive_transitions_gain_then_loss_across_gap(spark):
     rows = [parcel_row("01000000000001", y, c) for y, c in ((2010, "517"), (2011, "663"), (2013, "663"), (2014, "517"))]
     got = {r.year: r for r in lo.incentive_transitions(frame(spark, "parcel_years", rows)).collect()}

@@ -60,3 +60,8 @@ def test_growth_panel_snapshot_report(spark, data_root, scratch):
     assert report[-1]["step"] == "snapshot" and report[-1]["rows"] == snap.count()
     assert all(r.get("projects_dropped", 0) >= 0 for r in report[2:])
     assert dict(snap.dtypes)["growth_w2"] == "double"
+
+
+def test_report_export_without_places_is_empty(spark, data_root, scratch):
+    summary, _ = reports.export_place_reports(spark, os.path.join(data_root, "odd"), f"{scratch}/none", year=1990)
+    assert summary.columns == ["place", "slug", "class_rows", "project_rows"] and summary.count() == 0
