@@ -168,6 +168,28 @@ def source_coverage(universe: DataFrame, appeals: DataFrame, sales: DataFrame) -
                       F.coalesce("projects", F.lit(0)).alias("projects"))
 
 
+def source_value_coverage(panel: DataFrame, appeals: DataFrame, sales: DataFrame) -> DataFrame:
+    """Parcels, value, TIF parcels and revenue that each grouping source covers, by property type and incentive status.
+
+    ``panel`` holds one year. A source that covers nothing still has its rows.
+    """
+    named = appeals.where("appellant is not null").select("pin", F.lit(True).alias("appellant"))
+    sold = sales.select("pin", F.lit(True).alias("deed"), F.col("sale_buyer_name").isNotNull().alias("buyer"))
+    df = panel.where("prop_type is not null").join(named, "pin", "left").join(sold, "pin", "left")
+    measures = {"pins": F.lit(1), "av": F.col("av_clerk"), "fmv": F.col("fmv"), "tif_pins": F.col("in_tif"),
+                "revenue": F.col("final_tax_to_dist")}
+    sources = ("appellant", "deed", "buyer")
+    status = F.when(F.col("incentive") == 1, F.lit("Incentive")).otherwise(F.lit("Non-Incentive"))
+    sums = df.groupBy("prop_type", status.alias("status")).agg(
+        *[sum0d(x).alias(m) for m, x in measures.items()],
+        *[sum0d(F.when(F.col(s), x)).alias(f"{s}_{m}") for s in sources for m, x in measures.items()])
+    rows = F.array(*[F.struct(F.lit(s).alias("source"), F.lit(m).alias("measure"), F.col(f"{s}_{m}").alias("covered"), F.col(m).alias("total"))
+                     for s in sources for m in measures])
+    return sums.select("prop_type", "status", F.explode(rows).alias("r")).select(
+        "r.source", "prop_type", "status", "r.measure", "r.covered", "r.total",
+        F.when(F.col("r.total") != 0, safe_div("r.covered", "r.total")).alias("coverage"))
+
+
 def crosswalk_comparison(universe: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     """Per grouping source: universe pins with a key, distinct keys, mean size and incentive pins.
 

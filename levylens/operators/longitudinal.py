@@ -162,6 +162,16 @@ def event_order(panel: DataFrame, keys: DataFrame) -> DataFrame:
     return out.select("keypin", "first_incentive_year", "first_tif_year", order.alias("order"))
 
 
+def project_use_order(panel: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per project, the first year of commercial, industrial and other use, and whether commercial use came first."""
+    use = F.when(F.col("land_use").isin("Commercial", "Industrial"), F.col("land_use")).otherwise(F.lit("Other"))
+    first = {u: F.col(f"first_{u.lower()}_year") for u in ("Commercial", "Industrial", "Other")}
+    out = with_keypin(panel, keys).groupBy("keypin").agg(
+        *[F.min(F.when(use == u, F.col("year"))).alias(f"first_{u.lower()}_year") for u in first])
+    return out.select("*", bool_int(first["Commercial"] < first["Industrial"]).alias("became_industrial"),
+                      bool_int(first["Commercial"] < first["Other"]).alias("became_other"))
+
+
 def _always_never(flag_col: str):
     n, k = F.count(F.lit(1)), F.count_if(F.col(flag_col) == 1)
     return F.when(k == n, F.lit("Always")).when(k == 0, F.lit("Never")).otherwise(F.lit("Changes"))

@@ -10,6 +10,7 @@ from ..operators import coverage as co
 from ..operators import events as ev
 from ..operators import longitudinal as lo
 from ..operators import panel as pa
+from ..operators import projects as po
 from ..operators.common import distinct_parcels
 from .shared import appeals, crosswalk, project_ids, keys, tables
 
@@ -75,6 +76,11 @@ def event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return lo.event_order(_tif_panel(t), keys(t))
 
 
+def project_use_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return lo.project_use_order(pa.cohort_panel(t), keys(t))
+
+
 def trajectory_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return lo.trajectory_labels(pa.attach_levels(_tif_panel(t), t.class_levels))
@@ -206,7 +212,6 @@ def composition(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
 
 
 def source_coverage(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
-    from ..operators import projects as po
     t = tables(spark, data_dir)
     c_lo, c_hi = RULES.cohort_range
     i_lo, i_hi = RULES.incentive_range
@@ -214,3 +219,8 @@ def source_coverage(spark: SparkSession, data_dir: str, year: int = Y) -> DataFr
     universe = yp.groupBy("pin").agg(F.max(F.col("class_num").between(i_lo, i_hi).cast("int")).alias("_inc")).select(
         "pin", F.when(F.col("_inc") == 1, F.lit("Incentive")).otherwise(F.lit("Non-Incentive")).alias("status"))
     return co.source_coverage(universe, appeals(t), po.latest_sale(t.deed_transfers))
+
+
+def source_value_coverage(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
+    t = tables(spark, data_dir)
+    return co.source_value_coverage(pa.measured_panel(t, year=year, places=False), appeals(t), po.latest_sale(t.deed_transfers))

@@ -35,6 +35,15 @@ def test_incentive_transitions_gain_then_loss_across_gap(spark):
     assert got[2010].gains == 0 and got[2013].gains == 0 and got[2013].losses == 0
 
 
+def test_use_order_needs_an_earlier_commercial_year(spark):
+    rows = [("a", 2012, "Industrial"), ("b", 2009, "Commercial"), ("b", 2015, None), ("c", 2010, "Commercial"), ("c", 2011, "Commercial"),
+            ("d", 2010, "Industrial")]
+    panel = spark.createDataFrame(rows, "pin string, year int, land_use string")
+    keys = spark.createDataFrame([("a", "K"), ("b", "K"), ("c", "L"), ("d", "L")], "pin string, keypin string")
+    got = {tuple(r) for r in lo.project_use_order(panel, keys).collect()}
+    assert got == {("K", 2009, 2012, 2015, 1, 1), ("L", 2010, 2010, None, 0, 0)}
+
+
 def test_event_order_takes_earliest_member_year(spark):
     panel = spark.createDataFrame([
         ("01000000000001", 2020, 1, 1), ("01000000000002", 2015, 1, 0), ("01000000000002", 2016, 0, 1)],
