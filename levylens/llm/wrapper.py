@@ -1,10 +1,10 @@
 """Main text of web pages by wrapper induction over pages of the same host.
 
 Pages of a host are parsed into trees, in which runs of like siblings (menu entries,
-paragraphs) count as one node. Each tree is aligned with the first one of its group by simple tree
-matching: the pairing of equal-named nodes, in order, that pairs the most. Nodes whose text
-stays the same over the aligned pages are the host's template and are removed; what varies is content. Menus,
-adverts and footers can vary too, so elements that are boilerplate by name, role or class go as well.
+paragraphs) count as one node. Each tree is aligned by simple tree matching (the pairing of equal-named
+nodes, in order, that pairs the most) with a merged tree that takes in what it lacks. Nodes whose text
+stays the same over the pages, and siblings of a run that do, are the host's template and are removed; what varies is
+content. Menus, adverts and footers can vary too, so elements that are boilerplate by name, role or class go as well.
 
 A host with many pages is dealt into groups of about ``GROUP`` pages, each enough to show the
 template, so no task holds a whole host.
@@ -41,14 +41,21 @@ ROLES = set("navigation banner contentinfo complementary search dialog alertdial
 WORDS = set("ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice notices popup modal "
             "overlay newsletter subscribe signup sidebar widget menu nav navbar navigation breadcrumb breadcrumbs pagination pager "
             "footer comment comments reply replies disqus related recommended share sharing social login toolbar".split())
+# Words that may stand beside those in a class name, as in "site-footer"; with any other, as in "comments-open", the name says something else.
+PLACES = set("site page main global top bottom left right header bar box block area section container wrapper wrap inner list slot unit links "
+             "buttons form panel primary secondary".split())
+
+
+# These may hold articles that are not the page's own.
+OTHERS = set("ad ads advert adverts advertisement sponsor sponsored promo comment comments reply replies disqus related recommended".split())
 
 
 class Node:
-    """An element, or a text with the tag ``#text``."""
+    """An element, or a text with the tag ``#text``; ``noise`` is 1 if only a name says so and may be wrong, 2 if it is sure."""
 
     __slots__ = ("tag", "noise", "kids", "said")
 
-    def __init__(self, tag: str, noise: bool = False, said: str = ""):
+    def __init__(self, tag: str, noise: int = 0, said: str = ""):
         self.tag, self.noise, self.kids, self.said = tag, noise, [], said
 
 
@@ -81,14 +88,15 @@ class TreeParser(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
-    def _is_noise(self, tag: str, attrs: dict) -> bool:
+    def _is_noise(self, tag: str, attrs: dict) -> int:
         inside = any(n.tag in ("article", "main") for n in self.open)
         if tag in NEVER or tag == "header" and not inside or "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES:
-            return True
+            return 2
         if tag in ("html", "body", "main"):
-            return False
-        named = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-        return not WORDS.isdisjoint(re.split("[^a-z]+", named))
+            return 0
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+        parts = [{p for p in re.split("[^a-z]+", n) if p} for n in names]
+        return max((2 if p & OTHERS else 1 for p in parts if p & WORDS and p <= WORDS | PLACES), default=0)
 
     def handle_endtag(self, tag):
         self._end({tag})
@@ -134,19 +142,24 @@ def blocks(roots: list[Node], skip: set[int] = frozenset()) -> list[str]:
     return [b for b in (" ".join(f.split()) for f in found) if b]
 
 
+def outermost(root: Node, tag: str, hidden: bool = False) -> list[Node]:
+    """The outermost elements of a tag, in page order; with ``hidden`` also inside noise that may be none."""
+    found, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if node.tag == tag:
+            found.append(node)
+        else:
+            todo += [k for k in reversed(node.kids) if not k.noise or hidden and k.noise == 1]
+    return found
+
+
 def main_part(root: Node) -> list[Node]:
-    """The outermost ``main`` elements, else the outermost articles, else the page."""
-    for tag in ("main", "article"):
-        found, todo = [], [root]
-        while todo:
-            node = todo.pop()
-            if node.tag == tag:
-                found.append(node)
-            else:
-                todo += [k for k in reversed(node.kids) if not k.noise]
-        if found:
-            return found
-    return [root]
+    """The outermost ``main`` elements, else the outermost articles, else the page.
+
+    If all of them lie inside elements named like a sidebar or banner, the names are wrong and don't count.
+    """
+    return next((found for hidden in (False, True) for tag in ("main", "article") if (found := outermost(root, tag, hidden))), [root])
 
 
 class Run:
@@ -167,8 +180,20 @@ class Run:
         self.kids = [Run(k) for k in self.kids]
 
 
-def match(a: Run, b: Run) -> tuple[int, list[tuple[Run, Run]]]:
-    """Simple tree matching: the number of paired nodes and the pairs, for two runs of the same tag."""
+class Slot:
+    """A node of the tree into which the pages of a host are merged, with the texts found there.
+
+    ``texts`` counts the pages by the whole text of the slot, ``members`` by the text of each sibling in it.
+    """
+
+    __slots__ = ("tag", "kids", "texts", "members")
+
+    def __init__(self, tag: str):
+        self.tag, self.kids, self.texts, self.members = tag, [], Counter(), Counter()
+
+
+def match(a: Slot, b: Run) -> tuple[int, list[tuple[Slot, Run]]]:
+    """Simple tree matching: the number of paired nodes and the pairs, for two nodes of the same tag."""
     m, n = len(a.kids), len(b.kids)
     best = [[(0, None)] * (n + 1) for _ in range(m + 1)]
     for i, x in enumerate(a.kids, 1):
@@ -186,23 +211,47 @@ def match(a: Run, b: Run) -> tuple[int, list[tuple[Run, Run]]]:
     return score + 1, found
 
 
-def main_texts(pages: list[str | None]) -> list[str]:
-    """Main texts of pages of one host."""
+def merge(slot: Slot, run: Run) -> list[tuple[Slot, Run]]:
+    """Match a page with the merged tree and add what the tree lacks; return the slot of each of the page's nodes."""
+    pairs = match(slot, run)[1]
+    partner = {id(b): a for a, b in pairs}
+    for a, b in pairs:  # grows while new slots take in their own kids
+        at = 0
+        for kid in b.kids:
+            if id(kid) in partner:
+                at = a.kids.index(partner[id(kid)]) + 1
+            else:
+                partner[id(kid)] = new = Slot(kid.tag)
+                a.kids.insert(at, new)
+                pairs.append((new, kid))
+                at += 1
+    return pairs
+
+
+def siblings(run: Run) -> list[tuple[str, Node]]:
+    """The siblings in a run of several, each with its text."""
+    return [(" ".join(n.said.split()) if n.tag == "#text" else "\n".join(blocks([n])), n) for n in run.nodes] if len(run.nodes) > 1 else []
+
+
+def main_texts(pages: list[str | None], learn: bool = True) -> list[str]:
+    """Main texts of pages of one host, without the nodes whose text stays the same; ``learn=False`` keeps those."""
     trees = [main_part(parse(p)) for p in pages]
     runs = [Run([_joined(t)]) for t in trees]
-    pairs = [match(runs[0], r)[1] for r in runs]
-    seen, same, other = {runs[0].text}, Counter(), Counter()
-    for run, found in zip(runs, pairs):
-        if run.text not in seen:  # copies of a page say nothing about the template
+    whole, seen, placed = Slot("#main"), set(), []
+    for run in runs if learn else ():
+        pairs = merge(whole, run) if run.text else []
+        placed.append([(a, b, siblings(b)) for a, b in pairs])
+        if run.text and run.text not in seen:  # copies of a page say nothing about the template
             seen.add(run.text)
-            for a, b in found:
-                other[id(a)] += 1
-                same[id(a)] += a.text == b.text
-    compared = len(seen) - 1
-    fixed = {k for k, n in same.items() if compared >= LEAST_PAGES and n >= SAME * compared}
-    texts = []
-    for tree, found in zip(trees, pairs):
-        template = {id(n) for a, b in found if id(a) in fixed and a.text == b.text for n in b.nodes}
+            for a, b, members in placed[-1]:
+                a.texts[b.text] += 1
+                a.members.update({text for text, _ in members})
+    if len(seen) <= LEAST_PAGES:
+        return ["\n".join(blocks(tree)) for tree in trees]
+    least, texts = SAME * len(seen), []
+    for tree, found in zip(trees, placed):
+        template = {id(n) for a, b, _ in found if a.texts[b.text] >= least for n in b.nodes}
+        template |= {id(n) for a, _, members in found for text, n in members if a.members[text] >= least}
         texts.append("\n".join(blocks(tree, template)))
     return texts
 

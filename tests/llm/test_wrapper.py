@@ -1,5 +1,7 @@
 """Extraction on made-up pages: template text goes, articles stay whole, odd markup does no harm."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from levylens.llm import wrapper as w
@@ -27,6 +29,49 @@ def test_articles_keep_their_header_and_lose_comments():
     assert w.main_texts([page]) == ["Head\nText\none\ntwo"]
 
 
+def test_names_that_only_resemble_boilerplate_hide_nothing():
+    for page in ("<article class='post comments-open'><p>Text</p></article>", "<div class='content has-sidebar'><p>Text</p></div>",
+                 "<div class='banner'><main><p>Text</p></main></div>", "<div id='sidebar'><article><p>Text</p></article></div><footer>x</footer>"):
+        assert w.main_texts([page]) == ["Text"]
+    assert w.main_texts(["<p>Text</p><div class='site-footer'>a</div><div class='comment-list'><article>b</article></div>"]) == ["Text"]
+
+
+def test_constant_siblings_and_late_blocks_are_template():
+    """The first pages are blank or lack the notice; it stands among paragraphs of the same tag."""
+    own = [f"<p>Text {i}</p><p>All rights reserved</p><p>End {i}</p><div>Rate this page</div>" for i in range(20)]
+    pages = [None, "<p>Text x</p><p>End x</p>", *own]
+    assert w.main_texts(pages) == ["", "Text x\nEnd x", *(f"Text {i}\nEnd {i}" for i in range(20))]
+    assert w.main_texts(pages, learn=False)[2] == "Text 0\nAll rights reserved\nEnd 0\nRate this page"
+
+
+def pairs_by_trying_all(a, b):
+    """The most node pairs that keep tags, parents and the order of siblings, by trying every choice."""
+    if a.tag != b.tag:
+        return 0
+
+    def rest(i, j):
+        if i == len(a.kids) or j == len(b.kids):
+            return 0
+        return max(rest(i + 1, j), rest(i, j + 1), pairs_by_trying_all(a.kids[i], b.kids[j]) + rest(i + 1, j + 1))
+
+    return 1 + rest(0, 0)
+
+
+def test_tree_matching_pairs_the_most():
+    rng = random.Random(6)
+
+    def tree(depth):
+        node = w.Slot(rng.choice("xy"))
+        node.kids = [tree(depth - 1) for _ in range(rng.randint(0, 4))] if depth else []
+        return node
+
+    for _ in range(60):
+        a, b = tree(2), tree(2)
+        b.tag = a.tag
+        score, pairs = w.match(a, b)
+        assert score == len(pairs) == pairs_by_trying_all(a, b)
+
+
 def test_odd_markup():
     odd = [None, "", " \n ", "plain text", "<![if !IE]>a<![endif]><p>b", "<", "<p", "</p></div>x", "<script>never closed <p>x</p>",
            "<div>" * 3000 + "deep" + "</div>" * 3000, "<p>" + "long " * 200_000, "a&#0;&#xD800;&bogus;&lt;b", "<!DOCTYPE", "<?php x ?>y"]
