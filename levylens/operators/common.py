@@ -109,6 +109,19 @@ def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
             .drop("_pid", "_local", "_off"))
 
 
+def running_total(placed: DataFrame, value: Column, name: str, run_rows: int = 100_000) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to each one, in the order of ``_grank`` from ``global_positions``.
+
+    Rows are summed within runs of ``run_rows`` positions; only one row per run goes through a single window.
+    """
+    rows = placed.withColumns({"_value": value, "_run": F.floor(F.col("_grank") / run_rows)})
+    earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("_run").agg(F.sum("_value").alias("_sum")).select("_run", F.sum("_sum").over(earlier).alias("_before"))
+    inside = F.sum("_value").over(Window.partitionBy("_run").orderBy("_grank"))
+    return rows.withColumn("_inside", inside).join(before, "_run").withColumn(
+        name, F.col("_inside") + F.coalesce("_before", F.lit(0))).drop("_value", "_run", "_inside", "_before")
+
+
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Row number inside each ``by`` group under ``order``, without a per-group window.
 

@@ -7,11 +7,11 @@ bounds, in which each becomes a pair of whole numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import normalize_pin
-from .common import global_positions
+from .common import global_positions, running_total
 from .projects import worksheet_rows
 
 
@@ -57,14 +57,7 @@ def _stretches(pins: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]
     both = marked.select("b.text", "b.kind", "rule_no", "label", "_rule").unionByName(
         pins.select(F.col("pin").alias("text"), F.lit(1).alias("kind")), allowMissingColumns=True)
     placed = global_positions(both, [F.col("text"), F.col("kind")])
-    # Bounds before a row: rows up to it, less the pins among them; counted per run of the sorted rows.
-    run = F.floor(F.col("_grank") / 100_000)
-    is_bound = (F.col("kind") != 1).cast("long")
-    runs = placed.groupBy(run.alias("_run")).agg(F.sum(is_bound).alias("_n")).withColumn(
-        "_before", F.coalesce(F.sum("_n").over(Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    inside = F.sum(is_bound).over(Window.partitionBy("_run").orderBy("_grank"))
-    numbered = placed.withColumn("_run", run).withColumn("_inside", inside).join(
-        runs.select("_run", "_before"), "_run").withColumn("stretch", F.col("_before") + F.col("_inside"))
+    numbered = running_total(placed, (F.col("kind") != 1).cast("long"), "stretch")
     covered = numbered.where("kind != 1").groupBy("_rule", "rule_no", "label").agg(
         F.min("stretch").alias("first"), (F.max("stretch") - 1).alias("last"))
     return numbered.where("kind = 1").select(F.col("text").alias("pin"), "stretch"), covered

@@ -9,8 +9,9 @@ from ..config import RULES
 from ..operators import fiscal as fo
 from ..operators import panel as pa
 from ..operators import projects as po
+from ..operators import taxpayers as tp
 from ..operators.common import distinct_parcels
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from .shared import project_ids, tables
 
 Y = RULES.default_year
@@ -148,3 +149,22 @@ def jurisdiction_pins(spark: SparkSession, data_dir: str, name: str = "TOWN OF",
     return fo.jurisdiction_pins(t.parcel_years, t.agencies, t.tax_code_rates, t.tif_code_shares, name, tif_only)
 
 
+def bill_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tp.bill_change_drivers(pa.measured_panel(tables(spark, data_dir), tif=False))
+
+
+def owner_incentive_savings(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
+    t = tables(spark, data_dir)
+    return tp.owner_incentive_savings(pa.measured_panel(t, year=year), t.parcel_universe)
+
+
+def incentive_tax_shift(spark: SparkSession, data_dir: str, year: int = Y) -> DataFrame:
+    t = tables(spark, data_dir)
+    checkpoint_root(spark)
+    return tp.incentive_tax_shift(pa.measured_panel(t, year=year), t.tax_code_rates)
+
+
+def sales_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    checkpoint_root(spark)
+    return tp.sales_ratio_study(pa.measured_panel(t, places=False, tif=False), t.deed_transfers)
