@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from . import alignment, collocations, exact, linefield, lines, mixing, packing, quality, simhash, substring, urls, wrapper
 
-# Parts of a mixing cycle; all sources without an entry share the rest.
+# Parts of a mixing cycle; sources without an entry get equal shares of the rest.
 SOURCE_PARTS = {"src0": 15, "src1": 10, "src2": 10, "src3": 10, "src4": 10}
 OTHER_PARTS = 45
 

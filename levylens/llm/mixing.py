@@ -14,17 +14,22 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.common import bounded_broadcast
 from ..session import checkpoint_root
 
 SLICES = 4096  # hash ranges that a source is cut into, so that no source is numbered in one task
 BITS_BELOW_SLICE = 64 - (SLICES - 1).bit_length()
 
-PLAN = "array<struct<stream: int, parts: int, runs: array<struct<cycle: long, start: long, size: int, slots: array<int>>>>>"
+MOST_SOURCES = 1000  # a plan has a row per source and grows with the square of their number
+
+PLAN = "array<struct<stream: string, parts: int, runs: array<struct<cycle: long, start: long, size: int, slots: array<int>>>>>"
 
 
 def interleave(parts: list[int]) -> list[list[int]]:
@@ -56,32 +61,58 @@ def plan_cycles(blocks: list[int], parts: list[int]) -> list[dict]:
     return plan
 
 
+def source_parts(sources: list[str | None], weights: Mapping[str, int], rest: int) -> list[int]:
+    """Whole parts of a cycle for each source: those without a weight share ``rest`` equally."""
+    others = sum(s not in weights for s in sources) or 1
+    parts = [weights[s] * others if s in weights else rest for s in sources]
+    if min(parts, default=0) < 0:
+        raise ValueError("weights must not be negative")
+    common = math.gcd(*parts) or 1
+    return [p // common for p in parts]
+
+
+def plan_sources(blocks: dict[str | None, int], weights: Mapping[str, int], rest: int) -> list[dict]:
+    """The plan of all sources; those of weight 0 follow when all others have ended, at equal shares."""
+    parts = dict(zip(blocks, source_parts(list(blocks), weights, rest)))
+    plan, done = [], 0
+    for names, share in (([s for s in parts if parts[s]], parts), ([s for s in parts if not parts[s]], dict.fromkeys(parts, 1))):
+        for row in plan_cycles([blocks[s] for s in names], [share[s] for s in names]):
+            runs = [r | {"start": r["start"] + done} for r in row["runs"]]
+            plan.append(row | {"stream": stream_name(names[row["stream"]]), "runs": runs})
+        done += sum(blocks[s] for s in names)
+    return plan
+
+
+def stream_name(source: str | None) -> str:
+    return "" if source is None else f"={source}"
+
+
 def mixed_order(docs: DataFrame, weights: Mapping[str, int], rest: int, block_rows: int = 1) -> DataFrame:
     """Add ``block``, the place of each document's block in the mixed order, and ``place`` inside it.
 
-    ``weights`` gives parts of a cycle to named sources; all others, null included, share ``rest``
-    parts as one stream. Within a stream, documents go in the order of a hash of their
+    ``weights`` gives parts of a cycle to named sources. The others, null included, get equal shares of ``rest``
+    parts; each is scheduled on its own. Sources of weight 0 come last. Within a source, documents go in the order of a hash of their
     id, so the order doesn't depend on how the table is stored. Repeated rows get places of their own.
+    More than ``MOST_SOURCES`` sources are an error: group them first.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    names, parts = list(weights), [*weights.values(), rest]
-    stream = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")).cast("int"), F.lit(0))
     rows = docs.withColumns({
-        "stream": F.when(stream > 0, stream - 1).otherwise(len(names)),
+        "stream": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
         "hash": F.xxhash64(F.lit("mix"), "doc_id"),
     }).withColumn("slice", F.shiftrightunsigned("hash", BITS_BELOW_SLICE))
     earlier = Window.partitionBy("stream").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy("stream", "slice").agg(F.count("*").alias("n")).checkpoint()
+    counts = rows.groupBy("stream", "source", "slice").agg(F.count("*").alias("n")).checkpoint()
     before = counts.select("stream", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    have = {r.stream: r.n for r in counts.groupBy("stream").agg(F.sum("n").alias("n")).collect()}  # one row per weight
-    plan = plan_cycles([-(-have.get(i, 0) // block_rows) for i in range(len(parts))], parts)
+    have = counts.groupBy("source").agg(F.sum("n").alias("n")).orderBy("source").limit(MOST_SOURCES + 1).collect()
+    if len(have) > MOST_SOURCES:
+        raise ValueError(f"more than {MOST_SOURCES} sources")
+    plan = plan_sources({r.source: -(-r.n // block_rows) for r in have}, weights, rest)
     plans = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), PLAN)))
     nth = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("hash", "doc_id")) - 1
     run = F.element_at(F.filter("runs", lambda r: r["cycle"] <= F.col("cycle")), -1)
-    # Both small sides have a fixed bound: SLICES rows per weight, and one row per weight.
     return (rows.withColumn("nth", nth)
-            .join(F.broadcast(before), ["stream", "slice"]).join(F.broadcast(plans), "stream")
+            .join(bounded_broadcast(before), ["stream", "slice"]).join(F.broadcast(plans), "stream")  # at most MOST_SOURCES plans
             .withColumn("nth", F.col("nth") + F.col("before"))
             .withColumn("number", F.expr(f"nth div {block_rows}"))
             .withColumn("cycle", F.expr("number div parts"))
@@ -93,6 +124,19 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, int], rest: int, block_ro
 
 
 def mix(docs: DataFrame, weights: Mapping[str, int], rest: int, block_rows: int = 1) -> DataFrame:
-    """All documents, columns unchanged, sorted into the mixed order; written files keep that order."""
+    """All documents, columns unchanged, sorted into the mixed order; written files keep that order (see ``stored_place``)."""
     rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
     return mixed_order(rows, weights, rest, block_rows).orderBy("block", "place").select("row.*")
+
+
+def stored_place(docs: DataFrame) -> Column | None:
+    """Place of each row in a sorted table that Spark wrote as Parquet: its file's number, then its row there.
+
+    None if ``docs`` doesn't come from files.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return None
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return F.shiftleft(file, 40) + F.col("_metadata.row_index")

@@ -1,8 +1,9 @@
 """Pack documents into fixed-length token sequences with their lexical neighbours.
 
-Documents are tokenised and cut into pieces no longer than a sequence. Pieces are
-dealt by a hash into shards of about ``SHARD_TOKENS`` tokens. Each shard holds a BM25 inverted index
-over token ids, weighted with document frequencies of the whole corpus. A seed piece
+Documents are tokenised and cut into pieces no longer than a sequence. Pieces are sorted into shards of about
+``SHARD_TOKENS`` tokens: by the tokens that weigh most in them, so that pieces on one subject meet wherever
+they stand in the corpus, or by an order that the caller wants to keep along the sequences. Each shard holds a BM25
+inverted index over token ids, weighted with document frequencies of the whole corpus. A seed piece
 takes its best unused neighbours until its window is full; the last one is cut where the
 window ends, and its rest seeds the next window. So only the last sequence of a shard
 has room left, whatever the lengths are.
@@ -11,31 +12,38 @@ has room left, whatever the lengths are.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import checkpoint_root
 
 SHARD_TOKENS = 1 << 20
-REMEMBERED = 150_000  # words whose ids a task keeps
+REMEMBERED = 400_000  # words whose ids a task keeps
 K1, B = 1.2, 0.75
+PIECES = "doc_id long, place long, start long, doc_tokens long, ids binary"
+
+
+def id_type(tokenizer: str, end_id: int) -> str:
+    """Array type code of the shortest integers that hold all ids: two bytes or four."""
+    return "H" if max(Tokenizer.from_file(tokenizer).get_vocab().values(), default=0) < 1 << 16 > end_id else "I"
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian 4-byte integers, encoding each distinct word once.
+    """Token ids of texts as integers of type ``code``, encoding each distinct word once.
 
     For tokenizers that never join characters across white space, such as those that drop it.
     Words are encoded in one thread, as Spark already runs a task on each core.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, code: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.code, self.known = Tokenizer.from_file(path), code, {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode().split() for t in texts]
@@ -45,41 +53,42 @@ class WordEncoder:
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+            self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(part, found))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
-    """Pieces of at most ``size`` tokens: ``doc_id``, ``start``, ``doc_tokens`` and ``ids`` (4-byte integers)."""
-    end = np.array([end_id], "<u4").tobytes()
+def token_pieces(docs: DataFrame, tokenizer: str, code: str, end_id: int, size: int) -> DataFrame:
+    """Pieces of at most ``size`` tokens: ``doc_id``, its ``place``, ``start``, ``doc_tokens`` and ``ids`` (integers of type ``code``)."""
+    end, width = array(code, [end_id]).tobytes(), array(code).itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer)
+        encode = WordEncoder(tokenizer, code)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
                 rows, starts, totals, ids = [], [], [], []
                 for row, found in enumerate(encode(part["text"].to_pylist())):
                     found += end
-                    for i in range(0, len(found), 4 * size):
+                    for i in range(0, len(found), width * size):
                         rows.append(row)
-                        starts.append(i // 4)
-                        totals.append(len(found) // 4)
-                        ids.append(found[i:i + 4 * size])
+                        starts.append(i // width)
+                        totals.append(len(found) // width)
+                        ids.append(found[i:i + width * size])
+                own = pa.array(rows, "int64")
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(rows, "int64")), pa.array(starts, "int64"), pa.array(totals, "int64"),
-                     pa.array(ids, "binary")], ["doc_id", "start", "doc_tokens", "ids"])
+                    [part["doc_id"].take(own), part["place"].take(own), pa.array(starts, "int64"), pa.array(totals, "int64"), pa.array(ids, "binary")],
+                    ["doc_id", "place", "start", "doc_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
+    return docs.mapInArrow(cut, PIECES)
 
 
-def piece_frequencies(pieces: DataFrame) -> DataFrame:
+def piece_frequencies(pieces: DataFrame, code: str) -> DataFrame:
     """``token`` and the number of pieces ``n`` that hold it; token -1 counts all pieces, -2 all tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, pieces_, tokens = np.zeros(0, np.int64), 0, 0
         for batch in batches:
             for ids in batch["ids"].to_pylist():
-                ids = np.frombuffer(ids, "<u4")
+                ids = np.frombuffer(ids, code)
                 if ids.max() >= len(held):
                     held = np.pad(held, (0, int(ids.max()) + 1 - len(held)))
                 here = np.zeros(len(held), bool)
@@ -93,6 +102,25 @@ def piece_frequencies(pieces: DataFrame) -> DataFrame:
     return pieces.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def bm25(idf: np.ndarray, tf: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    return idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
+
+
+def by_subject(pieces: DataFrame, code: str, idf: np.ndarray, mean_length: float) -> DataFrame:
+    """Replace ``place`` by the three tokens that weigh most in the piece, so that sorting brings alike pieces together."""
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = []
+            for ids in batch["ids"].to_pylist():
+                ids = np.frombuffer(ids, code)
+                tokens, tf = np.unique(ids, return_counts=True)
+                heavy = tokens[np.argsort(-bm25(idf[tokens], tf, len(ids), mean_length), kind="stable")[:3]].tolist()
+                places.append(sum(t << shift for t, shift in zip(heavy, (42, 21, 0))))
+            yield batch.set_column(batch.schema.get_field_index("place"), "place", pa.array(places, "int64"))
+
+    return pieces.mapInArrow(rate, PIECES)
+
+
 class Bm25Index:
     """Inverted index of token arrays; ``scores`` rates all of them against one."""
 
@@ -101,7 +129,7 @@ class Bm25Index:
         owner = np.repeat(np.arange(len(pieces)), [len(t) for t in self.terms])
         terms, tf = np.concatenate(self.terms), np.concatenate(tfs)
         length = np.array([len(p) for p in pieces])[owner]
-        weight = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
+        weight = bm25(idf[terms], tf, length, mean_length)
         order = np.argsort(terms, kind="stable")
         self.owner, self.weight = owner[order], weight[order]
         self.first = np.searchsorted(terms[order], np.arange(len(idf) + 1))
@@ -115,7 +143,7 @@ class Bm25Index:
 
 
 def fill_windows(pieces: list[np.ndarray], idf: np.ndarray, mean_length: float, size: int) -> list[list[tuple[int, int, int]]]:
-    """Windows as lists of (piece, first token, tokens); each token of each piece is in one window."""
+    """Windows as lists of (piece, first token, tokens), in the order of their first pieces; each token of each piece is in one window."""
     windows = [[(i, 0, size)] for i, p in enumerate(pieces) if len(p) == size]
     short = [i for i, p in enumerate(pieces) if len(p) < size]
     if not short:
@@ -136,27 +164,34 @@ def fill_windows(pieces: list[np.ndarray], idf: np.ndarray, mean_length: float,
                 rest = (int(j), window[-1][2]) if window[-1][2] < n else None
                 break
         windows.append(window)
-    return windows
+    return sorted(windows, key=lambda w: w[0][:2])
 
 
-def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2, shard_tokens: int = SHARD_TOKENS,
+         order: Column | None = None) -> DataFrame:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
 
     ``ids`` holds the piece's tokens as little-endian 4-byte integers, ``offset`` its place in the
     sequence. Each document ends with ``end_id``; null text counts as empty, so it is that id
-    alone. Rows that repeat an id are packed one by one.
+    alone. Rows that repeat an id are packed one by one. With ``order``, a whole number per document, sequences follow that order, and
+    neighbours come from the same stretch of ``shard_tokens`` tokens; without it, from anywhere in the corpus.
     """
     checkpoint_root(docs.sparkSession)
-    pieces = token_pieces(docs, tokenizer, end_id, size).checkpoint()
-    counts = {r.token: r.n for r in piece_frequencies(pieces).collect()}  # at most one row per vocabulary entry
+    code = id_type(tokenizer, end_id)
+    place = (F.lit(None) if order is None else order).cast("long").alias("place")
+    pieces = token_pieces(docs.select("doc_id", "text", place), tokenizer, code, end_id, size).checkpoint()
+    counts = {r.token: r.n for r in piece_frequencies(pieces, code).collect()}  # at most one row per vocabulary entry
     total, tokens = counts.pop(-1, 0), counts.pop(-2, 0)
     held = np.zeros(max(counts, default=0) + 1)
     held[list(counts)] = list(counts.values())
     idf, mean_length = np.log1p((total - held + 0.5) / (held + 0.5)), tokens / max(total, 1)
 
-    def fill(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("ids", "ascending")])
-        found = [np.frombuffer(x, "<u4") for x in table["ids"].to_pylist()]
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if len(b)]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in ("place", "doc_id", "start", "ids")])
+        found = [np.frombuffer(x, code) for x in table["ids"].to_pylist()]
         base = table["shard"][0].as_py() << 32
         rows = []
         for number, window in enumerate(fill_windows(found, idf, mean_length, size)):
@@ -166,12 +201,16 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2, sha
                 offset += n
         at, begin, n, sequence, offset = map(np.array, zip(*rows))
         own = table.select(["doc_id", "start", "doc_tokens"]).take(pa.array(at))
-        return pa.table({
+        yield from pa.table({
             "doc_id": own["doc_id"], "start": pa.array(own["start"].to_numpy() + begin), "length": pa.array(n),
-            "ids": pa.array([found[i][b:b + k].tobytes() for i, b, k in zip(at, begin, n)], "binary"),
-            "doc_tokens": own["doc_tokens"], "sequence_id": pa.array(sequence), "offset": pa.array(offset)})
+            "ids": pa.array([found[i][b:b + k].astype("<u4").tobytes() for i, b, k in zip(at, begin, n)], "binary"),
+            "doc_tokens": own["doc_tokens"], "sequence_id": pa.array(sequence), "offset": pa.array(offset)}).to_batches()
 
+    if order is None:
+        # A token of a single piece finds no neighbour.
+        pieces = by_subject(pieces, code, np.where(held > 1, idf, 0), mean_length)
     shards = max(1, round(tokens / shard_tokens))
-    return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
-            .groupBy("shard").applyInArrow(fill, "doc_id long, start long, length long, ids binary, doc_tokens long, "
-                                                 "sequence_id long, offset long"))
+    # The last key splits pieces that are equal in all others.
+    dealt = pieces.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(shards, "place", "start", "row").drop("row")
+    return dealt.withColumn("shard", F.spark_partition_id().cast("long")).mapInArrow(
+        fill, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

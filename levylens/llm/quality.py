@@ -1,15 +1,14 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule measures one kind of junk and rejects documents above a cutoff. Rejecting
-a good document is the risk to control: a cutoff may be used in a stratum (a
-language) only if an exact binomial test on the labelled documents shows that it
-rejects at most a given share of the good ones. The cutoffs of a rule are tested
-from the most lenient to the strictest and testing stops at the first failure, so
-they need no correction among themselves; rules and strata share the allowed error
-probability, and the rules share the allowed risk. Of the certified cutoffs, the one
-with the best balance is used, where losing a good document weighs as much as
-catching ``GOOD_WEIGHT`` bad ones. A stratum with too few labels gets no cutoff and
-keeps all its documents that pass the base rule.
+Each rule measures one kind of junk and rejects documents above a cutoff. All rules
+tighten together, in steps from the most lenient to the strictest. Rejecting a good document is the risk to
+control: a step may be used in a stratum (a language) only if an exact binomial test
+on the labelled documents shows that the rules together reject at most a given share of
+the good ones there. Testing goes from step to step and stops at the first failure, so the steps
+need no correction among themselves; strata share the allowed error probability.
+Of the certified steps, the one with the best balance is used, where losing a
+good document weighs as much as catching ``GOOD_WEIGHT`` bad ones. A stratum with too
+few labels gets no step and keeps all its documents that pass the base rule.
 """
 
 from __future__ import annotations
@@ -31,14 +30,14 @@ class Rule:
 
     name: str
     measure: str
-    cutoffs: tuple[float, ...]  # from the most lenient to the strictest
+    cutoffs: tuple[float, ...]  # one per step, from the most lenient to the strictest
 
 
 RULES = (
     Rule("symbols", "100 * n_symbols / word_chars", (30, 20, 15, 10, 7, 5, 3, 2)),
-    Rule("capitals", "100 * n_capitals / word_chars", (80, 65, 50, 40, 30, 20)),
+    Rule("capitals", "100 * n_capitals / word_chars", (80, 70, 60, 50, 40, 35, 30, 20)),
     Rule("repeats", "100 * n_repeat_words / n_words", (45, 40, 35, 30, 25, 20, 15, 10)),
-    Rule("same_lines", "100 * n_dup_lines / n_lines", (80, 60, 50, 40, 30, 20)),
+    Rule("same_lines", "100 * n_dup_lines / n_lines", (80, 70, 60, 50, 40, 35, 30, 20)),
 )
 
 GOOD_WEIGHT = 10
@@ -82,7 +81,8 @@ def with_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     filled = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     bound = F.array(F.struct(words(text_col).alias("t"), filled.alias("l")))
-    return docs.withColumn("signals", F.transform(bound, lambda b: count(b["t"], b["l"]))[0])
+    # Spark never repeats what a generator makes, however often the counts are used later.
+    return docs.drop("signals").select("*", F.explode_outer(F.transform(bound, lambda b: count(b["t"], b["l"]))).alias("signals"))
 
 
 def base_failed(min_words: int = 50, max_repeats: int = 50) -> Column:
@@ -91,12 +91,13 @@ def base_failed(min_words: int = 50, max_repeats: int = 50) -> Column:
     return (n < min_words) | (100 * F.col("signals.n_repeat_words") > max_repeats * n)
 
 
-def _measure(rule: Rule) -> Column:
-    """The rule's value; null (never rejected) where it isn't defined."""
+def _first_step(rule: Rule) -> Column:
+    """The step from which the rule rejects a document; the number of steps (never) where its measure isn't defined."""
     parts = rule.measure
     for s in SIGNALS:
         parts = parts.replace(s, f"signals.{s}")
-    return F.try_divide(*[F.expr(p).cast("double") for p in parts.split(" / ")])
+    value = F.try_divide(*[F.expr(p).cast("double") for p in parts.split(" / ")])
+    return F.when(value.isNull(), len(rule.cutoffs)).otherwise(sum((value <= c).cast("int") for c in rule.cutoffs))
 
 
 def at_most(k: Column, n: Column, p: float) -> Column:
@@ -115,58 +116,53 @@ def at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, 1.0).otherwise(F.coalesce(tail, start["sum"]))
 
 
-def certified_cutoffs(labelled: DataFrame, stratum: str = "lang", max_false_rejection: float = 0.02,
-                      error: float = 0.05, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """One row per stratum with the cutoff of each rule, null where none is certified.
+def certified_steps(labelled: DataFrame, max_false_rejection: float = 0.02, error: float = 0.05,
+                    rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """One row per ``stratum`` with the ``step`` to use there, null where none is certified.
 
-    ``labelled`` has ``signals``, the stratum and ``quality`` (1 good, 0 bad); rows with another
-    or no label don't count. With probability ``1 - error``, no stratum loses more than
-    ``max_false_rejection`` of its good documents to the rules together.
+    ``labelled`` has ``stratum``, ``signals`` and ``quality`` (1 good, 0 bad). With probability
+    ``1 - error``, no stratum loses more than ``max_false_rejection`` of its good documents.
     """
-    counts = []
-    for r in rules:
-        for q, name in ((1, "good"), (0, "bad")):
-            hits = [F.count_if((F.col("quality") == q) & (_measure(r) > c)) for c in r.cutoffs]
-            counts.append(F.array(*hits).alias(f"{r.name}_{name}"))
-    table = labelled.groupBy(F.col(stratum).alias("stratum")).agg(F.count_if(F.col("quality") == 1).alias("n"), *counts)
-    table = table.withColumn("strata", F.count("*").over(Window.partitionBy(F.lit(1))))
-    risk = max_false_rejection / len(rules)
-
-    def chosen(r: Rule) -> Column:
-        good, bad = F.col(f"{r.name}_good"), F.col(f"{r.name}_bad")
-        start = F.struct(F.lit(True).alias("open"), F.lit(0).cast("long").alias("gain"), F.lit(None).cast("double").alias("cutoff"))
-
-        def step(a: Column, i: Column) -> Column:
-            passed = a["open"] & (at_most(F.get(good, i), F.col("n"), risk) <= error / len(rules) / F.col("strata"))
-            gain = F.get(bad, i) - GOOD_WEIGHT * F.get(good, i)
-            better = passed & (gain > a["gain"])
-            cutoff = F.get(F.lit(list(map(float, r.cutoffs))), i)
-            return F.struct(passed.alias("open"), F.when(better, gain).otherwise(a["gain"]).alias("gain"),
-                            F.when(better, cutoff).otherwise(a["cutoff"]).alias("cutoff"))
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(len(r.cutoffs) - 1)), start, step)["cutoff"].alias(r.name)
-
-    return table.select("stratum", F.struct(*map(chosen, rules)).alias("cutoffs"))
+    steps = len(rules[0].cutoffs)
+    first = F.least(*map(_first_step, rules), F.lit(steps))
+    hits = [F.array(*[F.count_if((F.col("quality") == q) & (F.col("first") <= i)) for i in range(steps)]).alias(name)
+            for q, name in ((1, "good"), (0, "bad"))]
+    table = labelled.select("stratum", "quality", first.alias("first")).groupBy("stratum").agg(
+        F.count_if(F.col("quality") == 1).alias("n"), *hits).withColumn("strata", F.count("*").over(Window.partitionBy(F.lit(1))))
+    start = F.struct(F.lit(True).alias("open"), F.lit(0).cast("long").alias("gain"), F.lit(None).cast("int").alias("step"))
+
+    def test(a: Column, i: Column) -> Column:
+        passed = a["open"] & (at_most(F.get("good", i), F.col("n"), max_false_rejection) <= error / F.col("strata"))
+        gain = F.get("bad", i) - GOOD_WEIGHT * F.get("good", i)
+        better = passed & (gain > a["gain"])
+        return F.struct(passed.alias("open"), F.when(better, gain).otherwise(a["gain"]).alias("gain"),
+                        F.when(better, i).otherwise(a["step"]).alias("step"))
+
+    return table.select("stratum", F.aggregate(F.sequence(F.lit(0), F.lit(steps - 1)), start, test)["step"].alias("step"))
+
+
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are labelled good (``quality`` 1) or bad (0); other labels don't count."""
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
+    return docs.join(bounded_broadcast(known), "doc_id")
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rules: tuple[Rule, ...] = RULES, **risk) -> DataFrame:
-    """Add ``base_failed``, ``failed_rules`` and ``kept`` to documents that have ``signals``.
+def judge(docs: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = RULES, **risk) -> DataFrame:
+    """Add ``base_failed``, ``failed_rules`` and ``kept`` to documents that have ``lang`` and ``signals``.
 
-    Rows stay as they are: null text has no words and fails the base rule, a null
-    stratum is a stratum of its own, repeated rows get equal verdicts, and without
+    ``labelled`` holds those with a label, too. Rows stay as they are: null text has no words and fails the base rule, a null
+    language is a stratum of its own, repeated rows get equal verdicts, and without
     labels only the base rule rejects.
     """
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    sample = docs.select("doc_id", F.col(stratum).alias("stratum"), "signals").where(~base_failed()).join(known, "doc_id")
     checkpoint_root(docs.sparkSession)
-    cutoffs = certified_cutoffs(sample, "stratum", rules=rules, **risk).withColumnsRenamed(
-        {"stratum": "_stratum", "cutoffs": "_cutoffs"}).checkpoint()
-    failed = [F.when(_measure(r) > F.col(f"_cutoffs.{r.name}"), r.name) for r in rules]
-    return (docs.join(bounded_broadcast(cutoffs, 10_000), F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    sample = labelled.where(~base_failed()).select(F.col("lang").alias("stratum"), "signals", "quality")
+    steps = certified_steps(sample, rules=rules, **risk).toDF("_stratum", "_step").checkpoint()
+    failed = [F.when(_first_step(r) <= F.col("_step"), r.name) for r in rules]
+    return (docs.join(bounded_broadcast(steps, 10_000), F.col("lang").eqNullSafe(F.col("_stratum")), "left")
             .withColumn("base_failed", base_failed())
             .withColumn("failed_rules", F.array_compact(F.array(*failed)))
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-            .drop("_stratum", "_cutoffs"))
+            .drop("_stratum", "_step"))
 
 
 def document_verdicts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
@@ -176,10 +172,15 @@ def document_verdicts(docs: DataFrame, labels: DataFrame, **options) -> DataFram
     """
     checkpoint_root(docs.sparkSession)
     signals = with_signals(docs.select("doc_id", "lang", "text")).drop("text").checkpoint()
-    return judge(signals, labels, **options).select("doc_id", "lang", "signals.*", "base_failed", "failed_rules", "kept")
+    return judge(signals, with_labels(signals, labels), **options).select(
+        "doc_id", "lang", "signals.*", "base_failed", "failed_rules", "kept")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The documents that pass every rule, with their columns unchanged, whatever these are called."""
-    whole_row = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("row"))
-    return judge(with_signals(whole_row), labels, **options).where("kept").select("row.*")
+    """The documents that pass every rule, with their columns unchanged, whatever these are called.
+
+    Signals are made once for every document and once more for the labelled ones, so no text is stored or shuffled.
+    """
+    labelled = with_signals(with_labels(docs.select("doc_id", "lang", "text"), labels))
+    whole_row = docs.select("lang", "text", F.struct(*docs.columns).alias("row"))
+    return judge(with_signals(whole_row), labelled, **options).where("kept").select("row.*")

@@ -45,3 +45,29 @@ def test_mix_keeps_rows_and_columns(spark):
     assert got.columns == table.columns
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, table.collect()))
     assert mixing.mix(table.limit(0), {"big": 2}, 1).count() == 0
+
+
+def test_each_source_is_interleaved_at_its_own_share(spark):
+    rows = [(i, s) for s, n in (("a", 400), ("b", 120), ("c", 100), (None, 110), ("last", 50)) for i in range(n)]
+    table = spark.createDataFrame(rows, "doc_id long, source string")
+    got = sorted(mixing.mixed_order(table, {"a": 4, "last": 0, "absent": 7}, 3).collect(), key=lambda r: r.block)
+    assert [r.block for r in got] == list(range(len(rows)))
+    seen = Counter()
+    for n, r in enumerate(got[:600], 1):
+        seen[r.source] += 1
+        if max(seen["b"], seen["c"], seen[None]) < 100:
+            assert abs(seen["a"] - 4 / 7 * n) < 1 and all(abs(seen[s] - n / 7) < 1 for s in ("b", "c", None))
+    assert {r.source for r in got[-50:]} == {"last"}
+    assert mixing.mixed_order(table, {s: 0 for s in ("a", "b", "c", "last")}, 0).distinct().count() == len(rows)
+    with pytest.raises(ValueError):
+        mixing.mixed_order(table, {"a": -1}, 3)
+
+
+def test_written_tables_keep_the_mixed_order(spark, scratch):
+    table = docs(spark)
+    assert mixing.stored_place(table) is None
+    mixing.mix(table, {"big": 2}, 1).write.parquet(f"{scratch}/mixed")
+    stored = spark.read.parquet(f"{scratch}/mixed")
+    got = [r.source for r in stored.select("source", mixing.stored_place(stored).alias("at")).orderBy("at").collect()]
+    want = mixing.mixed_order(table.select("doc_id", "source"), {"big": 2}, 1).orderBy("block").collect()
+    assert got == [r.source for r in want]

@@ -63,5 +63,26 @@ def test_scores_match_bm25_and_neighbours_join_their_seed():
     assert packing.fill_windows(alike, np.ones(3), 10.0, 20) == [[(0, 0, 10), (2, 0, 10)], [(1, 0, 10), (3, 0, 10)]]
 
 
+def test_pieces_on_one_subject_meet_across_shards(spark, vocabulary):
+    subjects = ["violin", "harbour", "glacier", "tractor", "senate", "pepper", "planet", "carpet"]
+    docs = spark.createDataFrame([(i, f"{subjects[i % 8]} and the " * 30) for i in range(800)], "doc_id long, text string")
+    got = packing.pack(docs, vocabulary, size=512, shard_tokens=8_000).collect()
+    sequences = {}
+    for r in got:
+        sequences.setdefault(r.sequence_id, set()).add(r.doc_id % 8)
+    assert len({s >> 32 for s in sequences}) > 5
+    assert sum(len(s) == 1 for s in sequences.values()) > 0.8 * len(sequences)
+
+
+def test_sequences_follow_a_given_order(spark, vocabulary):
+    docs = spark.createDataFrame([(i, f"text number {i} " * (i % 40)) for i in range(600)], "doc_id long, text string")
+    got = packing.pack(docs, vocabulary, size=256, shard_tokens=5_000, order=-F.col("doc_id")).collect()
+    stretches = {}
+    for r in got:
+        stretches.setdefault(r.sequence_id >> 32, set()).add(r.doc_id)
+    ends = [(max(s), min(s)) for _, s in sorted(stretches.items())]
+    assert len(ends) > 5 and all(a[1] >= b[0] for a, b in zip(ends, ends[1:]))
+
+
 def test_empty_table(spark, vocabulary):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0

@@ -28,3 +28,18 @@ def test_odd_rows_pass_through_all_stages(spark, data_root):
     for _, stage in cp.STAGES:
         docs = stage(spark, docs, folder)
     assert {r.doc_id for r in docs.collect()} >= {3, 5}
+
+
+def test_target_weights_hold_along_the_sequences(spark, scratch, monkeypatch):
+    """Made-up sources of unequal size: while both last, each stretch of sequences has them at their weights."""
+    monkeypatch.setattr(jobs, "SOURCE_PARTS", {"small": 1, "large": 1})
+    monkeypatch.setattr(jobs, "OTHER_PARTS", 0)
+    rows = [(i, f"words of text {i} " * 400, "small" if i % 4 == 0 else "large") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cp.mix_sources(spark, docs, "").write.parquet(f"{scratch}/mixed")
+    packed = cp.pack_sequences(spark, spark.read.parquet(f"{scratch}/mixed"), "").collect()
+    stretches = {}
+    for r in packed:
+        stretches.setdefault(r.sequence_id >> 32, set()).add(r.doc_id)
+    shares = [sum(i % 4 == 0 for i in s) / len(s) for _, s in sorted(stretches.items())]
+    assert len(shares) > 4 and abs(shares[0] - 0.5) < 0.01 and abs(shares[1] - 0.5) < 0.01 and shares[-1] == 0

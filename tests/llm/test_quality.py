@@ -1,5 +1,6 @@
 """The word and line counts against plain Python, the binomial tail, and certified cutoffs on labelled rows."""
 
+import random
 import re
 from collections import Counter
 from math import comb
@@ -53,8 +54,37 @@ def test_certified_rule_rejects_junk_and_needs_enough_labels(spark):
     kept = {r.doc_id: r.kept for r in q.document_verdicts(docs, labels).collect()}
     # Stratum yy has no labels, so its symbols are not judged.
     assert kept == {**{i: i % 10 > 0 for i in range(2500)}, 2500: False, 2501: False, 2502: True, None: True}
-    few = q.document_verdicts(docs, labels.where("doc_id < 300")).where("not kept")
+    few = q.document_verdicts(docs, labels.where("doc_id < 150")).where("not kept")
     assert {r.doc_id for r in few.collect()} == {2500, 2501}
+    enough = q.document_verdicts(docs, labels.where("doc_id < 200")).where("not kept")
+    assert enough.where("doc_id < 200").count() == 20
+
+
+def test_chosen_steps_match_a_search_over_all_steps(spark):
+    rng, rows = random.Random(2), []
+    for lang, n, odd in (("a", 900, 0.004), ("b", 500, 0.0), ("c", 100, 0.0), (None, 700, 0.03)):
+        for _ in range(n):
+            good = rng.random() < 0.8
+            junk = rng.choice([0, 1, 4, 12, 40]) if not good or rng.random() < odd else 0
+            rows.append((lang, int(good), (100, 100, junk, rng.choice([0, 25]), 10, 0, rng.choice([0, 12]) if good else 30)))
+    kind = "stratum string, quality int, signals struct<" + ",".join(f"{s}: long" for s in q.SIGNALS) + ">"
+    got = {r.stratum: r.step for r in q.certified_steps(spark.createDataFrame(rows, kind)).collect()}
+
+    def rejected(values, i):
+        v = dict(zip(q.SIGNALS, values))
+        return any(eval(r.measure, v.copy()) > r.cutoffs[i] for r in q.RULES)
+
+    for lang, step in got.items():
+        own = [(quality, s) for stratum, quality, s in rows if stratum == lang]
+        n, best, want = sum(quality for quality, _ in own), 0, None
+        for i in range(len(q.RULES[0].cutoffs)):
+            good, bad = (sum(quality == k and rejected(s, i) for quality, s in own) for k in (1, 0))
+            if sum(comb(n, k) * 0.02**k * 0.98 ** (n - k) for k in range(good + 1)) > 0.05 / 4:
+                break
+            if bad - q.GOOD_WEIGHT * good > best:
+                best, want = bad - q.GOOD_WEIGHT * good, i
+        assert step == want
+    assert got["a"] is not None and got["b"] is not None and got["c"] is None
 
 
 def test_filter_keeps_columns_with_clashing_names_and_empty_tables(spark):
