@@ -30,7 +30,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return jobs.piece_table(packing.pack(docs, jobs.vocabulary(), jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT))
+    """Sequences in the mixed order, which the files of ``docs`` keep, so the target weights hold all along them."""
+    order = mixing.stored_place(docs)
+    return jobs.piece_table(packing.pack(docs, jobs.vocabulary(), jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT, order=order))
 
 
 STAGES = [
