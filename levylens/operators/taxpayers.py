@@ -34,15 +34,19 @@ def bill_change_drivers(panel: DataFrame) -> DataFrame:
     return out.withColumn("other_effect", F.col("change") - sum(F.col(c) for c in effects))
 
 
+def owner_name(column: str) -> F.Column:
+    """One spelling for names that differ in case, spacing, full stops or commas; 'unknown' for null and empty names."""
+    name = F.regexp_replace(trim_ws(F.regexp_replace(F.lower(column), "[.,]", "")), r"\s+", " ")
+    return F.when(F.coalesce(name, F.lit("")) == "", "unknown").otherwise(name)
+
+
 def owner_incentive_savings(panel: DataFrame, parcel_universe: DataFrame) -> DataFrame:
     """Owners of incentive parcels ranked by the tax they save, with shares of all savings.
 
     Spellings of an owner that differ in case, spacing, full stops or commas are one.
     """
-    name = F.regexp_replace(trim_ws(F.regexp_replace(F.lower("mailing_name"), "[.,]", "")), r"\s+", " ")
-    owners = parcel_universe.select("pin", name.alias("owner"))
-    df = panel.where("incentive = 1").join(owners, "pin", "left").withColumn(
-        "owner", F.when(F.coalesce("owner", F.lit("")) == "", F.lit("unknown")).otherwise(F.col("owner")))
+    owners = parcel_universe.select("pin", owner_name("mailing_name").alias("owner"))
+    df = panel.where("incentive = 1").join(owners, "pin", "left").withColumn("owner", F.coalesce("owner", F.lit("unknown")))
     sums = df.groupBy("owner").agg(F.count("*").alias("pins"), sum0d("fmv").alias("fmv"),
                                    sum0d(F.col("incentive_gap") * F.col("tax_code_rate") / 100).alias("saving"))
     placed = running_total(global_positions(sums, [F.desc("saving"), F.asc("owner")]), F.col("saving"), "_up_to")

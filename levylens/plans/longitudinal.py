@@ -9,6 +9,7 @@ from ..config import RULES
 from ..operators import coverage as co
 from ..operators import events as ev
 from ..operators import longitudinal as lo
+from ..operators import matching as ma
 from ..operators import panel as pa
 from ..operators import projects as po
 from ..operators.common import distinct_parcels
@@ -37,6 +38,11 @@ def incentive_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.incentive_event_study(pa.cohort_panel(t), t.tax_years)
 
 
+def matched_incentive_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return ma.matched_incentive_controls(pa.cohort_panel(t), t.tax_years)
+
+
 def balanced_growth_index(spark: SparkSession, data_dir: str, base: int = BASE, end: int = END) -> DataFrame:
     return lo.balanced_growth_index(pa.cohort_panel(tables(spark, data_dir), years=(base, end)), base, end)
 

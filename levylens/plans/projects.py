@@ -9,6 +9,7 @@ from ..config import RULES
 from ..operators import coverage as co
 from ..operators import linking as li
 from ..operators import projects as po
+from ..operators import proximity as pr
 from ..operators import ranges as ra
 from .shared import appeals, crosswalk, keys, project_ids, singles, tables
 
@@ -129,6 +130,11 @@ def linked_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return li.linked_projects(t.parcel_years, t.appeal_filings, t.deed_transfers, crosswalk(t))
 
 
+def proximity_projects(spark: SparkSession, data_dir: str, distance: float = 100.0) -> DataFrame:
+    """Neighbouring parcels of one owner as projects."""
+    return pr.proximity_projects(tables(spark, data_dir).parcel_universe, linked_projects(spark, data_dir), distance)
+
+
 def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return co.register_reconciliation(po.register_pins(t.incentive_register), po.register_keys(t.incentive_register),
