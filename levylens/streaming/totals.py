@@ -22,9 +22,12 @@ def as_stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def year_totals_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 1 << 30  # of files in one micro-batch; each has a fixed cost, as it commits the state of every partition
+
+
+def year_totals_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     rows = (spark.readStream.schema(SCHEMAS["parcel_years"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(source))
     distinct = rows.dropDuplicates(["pin", "year"])
     return distinct.groupBy("year").agg(
         F.count(F.lit(1)).alias("pins"), F.sum("av_clerk").alias("av_clerk_total"),
@@ -33,7 +36,7 @@ def year_totals_stream(spark: SparkSession, source: str, files_per_batch: int =
 
 
 def run_year_totals(spark: SparkSession, source: str, checkpoint: str, output: str,
-                    files_per_batch: int = 1) -> None:
+                    batch_bytes: int = BATCH_BYTES) -> None:
     """Process every file available under ``source`` and stop; rerun to resume from the checkpoint.
 
     The de-duplication state holds one key per parcel-year, so it is kept in the
@@ -45,7 +48,7 @@ def run_year_totals(spark: SparkSession, source: str, checkpoint: str, output: s
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
 
-    query = (year_totals_stream(spark, source, files_per_batch).writeStream
+    query = (year_totals_stream(spark, source, batch_bytes).writeStream
              .outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(append_batch)

@@ -67,3 +67,13 @@ def test_stream_totals_dedupe_across_batches_and_restart(spark, scratch):
     got = {r.year: r for r in st.read_year_totals(spark, f"{work}/out").collect()}
     assert (got[2020].pins, got[2020].av_clerk_total, got[2020].bill_total, got[2020].zero_bills) == (3, 21, 10.0, 1)
     assert (got[2021].pins, got[2021].av_clerk_total) == (1, 6)
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    for i, rows in enumerate(_rows(spark)):
+        rows.write.parquet(f"{scratch}/landing/part={i}")
+    st.run_year_totals(spark, f"{scratch}/landing/*", f"{scratch}/ck", f"{scratch}/out")
+    assert [r.batch_id for r in spark.read.parquet(f"{scratch}/out").select("batch_id").distinct().collect()] == [0]
+    st.run_year_totals(spark, f"{scratch}/landing/*", f"{scratch}/ck1", f"{scratch}/out1", batch_bytes=1)
+    assert spark.read.parquet(f"{scratch}/out1").select("batch_id").distinct().count() > 1
+    assert sorted(st.read_year_totals(spark, f"{scratch}/out").collect()) == sorted(st.read_year_totals(spark, f"{scratch}/out1").collect())
