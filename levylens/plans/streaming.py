@@ -19,9 +19,15 @@ def parcel_stream_year_totals(spark: SparkSession, data_dir: str, work_dir: str
     return st.read_year_totals(spark, f"{work}/totals")
 
 
-def year_batches(parcel_years: DataFrame, years: list[int]):
-    """Arriving batches: one per tax year, newest year first (arrival order need not follow years)."""
-    return [(f"year-{y}", parcel_years.where(F.col("year") == y)) for y in sorted(years, reverse=True)]
+def year_batches(parcel_years: DataFrame, landing: str):
+    """Arriving batches: one per tax year, newest year first (arrival order need not follow years).
+
+    The rows are first sorted into a folder per year under ``landing``, so a batch reads its own rows only.
+    """
+    parcel_years.where("year is not null").write.partitionBy("year").parquet(landing)
+    landed = parcel_years.sparkSession.read.schema(parcel_years.schema).parquet(landing)
+    years = [r.year for r in landed.select("year").distinct().collect()]
+    return [(f"year-{y}", landed.where(F.col("year") == y)) for y in sorted(years, reverse=True)]
 
 
 def parcel_year_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -31,9 +37,7 @@ def parcel_year_upsert(spark: SparkSession, data_dir: str, table_path: str | Non
     new id leaves the table unchanged, so the result equals the distinct rows.
     """
     path = table_path or scratch_path(spark, "parcel_year_upsert")
-    rows = Tables(spark, data_dir).parcel_years
-    years = [r.year for r in rows.select("year").where(F.col("year").isNotNull()).distinct().collect()]
-    batches = year_batches(rows, years)
+    batches = year_batches(Tables(spark, data_dir).parcel_years, scratch_path(spark, "parcel_year_arrivals"))
     up.upsert_batches(spark, path, batches)
     if batches:
         up.apply_batch(spark, path, batches[0][0], batches[0][1])

@@ -48,13 +48,15 @@ def apply_batch(spark: SparkSession, table_path: str, batch_id: str, rows: DataF
     if not log.where(F.col("batch_id") == batch_id).isEmpty():
         return False
     columns = [f.name for f in SCHEMAS["parcel_years"].fields]
-    incoming = rows.select(*columns).dropDuplicates(KEY)
     years = sorted(r.year for r in rows.select("year").distinct().collect())
-    kept = read_table(spark, table_path).where(F.col("year").isin(years)).join(incoming.select(*KEY), KEY, "left_anti")
+    # Dealt by the whole key, so that no year lands in a single task and equal keys meet without another shuffle.
+    merged = incoming = rows.select(*columns).repartition(*KEY).dropDuplicates(KEY)
+    stored = {y: v for y, v in _newest_versions(log).items() if y in years}
+    if stored:
+        kept = _read_versions(spark, table_path, stored).join(incoming.select(*KEY), KEY, "left_anti")
+        merged = kept.select(*columns).unionByName(incoming)
     version = uuid.uuid4().hex
-    # Hashed on (year, pin), so that no year lands in a single task.
-    (kept.select(*columns).unionByName(incoming).repartition("year", "pin").sortWithinPartitions("year")
-     .write.partitionBy("year").parquet(f"{table_path}/data/version={version}"))
+    merged.sortWithinPartitions("year").write.partitionBy("year").parquet(f"{table_path}/data/version={version}")
     number = log.agg(F.coalesce(F.max("number"), F.lit(0)) + 1).first()[0]
     spark.createDataFrame([(batch_id, number, years, version)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{table_path}/_commits")
@@ -68,11 +70,15 @@ def upsert_batches(spark: SparkSession, table_path: str, batches) -> DataFrame:
     return read_table(spark, table_path)
 
 
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows; a later batch doesn't change what this DataFrame reads."""
+def _read_versions(spark: SparkSession, table_path: str, versions: dict[int, str]) -> DataFrame:
     schema = SCHEMAS["parcel_years"]
     data = f"{table_path}/data"
-    paths = [f"{data}/version={v}/year={y}" for y, v in _newest_versions(commits(spark, table_path)).items()]
+    paths = [f"{data}/version={v}/year={y}" for y, v in versions.items()]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", data).parquet(*paths).select(*schema.names)
+
+
+def read_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The committed rows; a later batch doesn't change what this DataFrame reads."""
+    return _read_versions(spark, table_path, _newest_versions(commits(spark, table_path)))

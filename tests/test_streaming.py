@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from levylens.plans.streaming import year_batches
 from levylens.streaming import totals as st
 from levylens.streaming import upsert as up
 
@@ -77,3 +78,13 @@ def test_small_files_share_a_micro_batch(spark, scratch):
     st.run_year_totals(spark, f"{scratch}/landing/*", f"{scratch}/ck1", f"{scratch}/out1", batch_bytes=1)
     assert spark.read.parquet(f"{scratch}/out1").select("batch_id").distinct().count() > 1
     assert sorted(st.read_year_totals(spark, f"{scratch}/out").collect()) == sorted(st.read_year_totals(spark, f"{scratch}/out1").collect())
+
+
+def test_a_year_batch_reads_its_own_rows_only(spark, scratch):
+    rows = _rows(spark)[0].unionByName(_rows(spark)[1])
+    batches = dict(year_batches(rows, f"{scratch}/arrivals"))
+    assert list(batches) == ["year-2021", "year-2020"]
+    batch = batches["year-2020"].withColumn("file", F.input_file_name())
+    assert set(batch.columns[:-1]) == set(rows.columns)
+    files = [r.file for r in batch.collect()]
+    assert len(files) == 3 and all("/year=2020/" in f for f in files)
