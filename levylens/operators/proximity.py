@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import product
 from math import pi, sin, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -13,14 +12,20 @@ from .linking import component_stars
 from .taxpayers import owner_name
 
 EARTH_RADIUS = 6_371_000.0  # metres
+BLOCK = 8  # cubes along the edge of a block
+
+
+def touched(at: Column, block: float, reach: float) -> Column:
+    """One row for each block along an axis that lies within ``reach`` of ``at``: mostly one, at times two."""
+    return F.explode(F.sequence(*[F.floor((at + r) / block) for r in (-reach, reach)]))
 
 
 def nearby_links(points: DataFrame, distance: float) -> DataFrame:
     """Links (src, dst) whose components are those of all pairs at most ``distance`` metres apart with the same ``owner``.
 
     ``points`` has ``pin``, ``owner``, ``latitude`` and ``longitude``. Points are placed in space and cut into cubes so small that all points in
-    a cube are near each other: these are linked to the cube's lowest pin. Other pairs can only lie in cubes at most two apart. Parcels of one place count
-    once there, so the pairs to compare are limited by how many parcels fit on the ground.
+    a cube are near each other: these are linked to the cube's lowest pin. Other pairs are compared within larger blocks, of which most
+    places touch few. Parcels of one place count once there, so the pairs to compare are limited by how many parcels fit on the ground.
     """
     chord = 2 * EARTH_RADIUS * sin(min(distance / EARTH_RADIUS, pi) / 2)
     side = max(chord, 1e-6) / sqrt(3) * (1 - 1e-9)
@@ -34,11 +39,14 @@ def nearby_links(points: DataFrame, distance: float) -> DataFrame:
     # Owners of a single cube have no other pairs.
     wide = lowest.groupBy("owner").agg(F.count("*").alias("n")).where("n > 1").select("owner")
     places = placed.select("owner", *cube, *axes).distinct().join(wide, "owner", "left_semi").join(lowest, ["owner", *cube])
-    steps = [s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
-    ahead = F.explode(F.array(*[F.struct(*[(F.col(c) + n).alias(c) for c, n in zip(cube, s)]) for s in steps])).alias("to")
-    near = places.select("owner", *[F.col(a).alias(f"{a}_") for a in axes], F.col("low").alias("src"), ahead).select("*", "to.*").drop("to")
+    # Places meet in blocks: one at home, the other in each block that its surroundings touch.
+    block, reach = BLOCK * side, chord + 1e-6
+    home = places.select("owner", *axes, "low", *[F.floor(F.col(a) / block).alias(c) for a, c in zip(axes, cube)])
+    around = places.select("owner", *[F.col(a).alias(f"{a}_") for a in axes], F.col("low").alias("src"))
+    for a, c in zip(axes, cube):
+        around = around.withColumn(c, touched(F.col(f"{a}_"), block, reach))
     gap = sum((F.col(a) - F.col(f"{a}_")) ** 2 for a in axes)
-    across = near.join(places, ["owner", *cube]).where(gap <= chord**2).select("src", F.col("low").alias("dst"))
+    across = home.join(around, ["owner", *cube]).where((F.col("src") > F.col("low")) & (gap <= chord**2)).select("src", F.col("low").alias("dst"))
     return inside.unionByName(across).distinct()
 
 

@@ -4,6 +4,7 @@ import random
 from math import asin, cos, radians, sin, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from levylens.operators import matching as ma
 from levylens.operators import proximity as pr
@@ -61,3 +62,11 @@ def test_neighbouring_parcels_of_one_owner_are_chained(spark):
     for r in got.values():
         members = [p for p, g in group.items() if g == r.project_pin]
         assert r.project_size == len(members) and r.known_projects == len({"000" if p < "200" else p for p in members})
+
+
+def test_places_are_copied_to_few_blocks(spark):
+    side = 100 / sqrt(3)
+    at = spark.range(10_000).select((F.col("id") * 0.7 - 3000).alias("x"))
+    copies = at.select("x", pr.touched(F.col("x"), pr.BLOCK * side, 100).alias("i")).groupBy("x").agg(F.collect_list("i").alias("i")).collect()
+    assert len(copies) == 10_000 and sum(len(r.i) for r in copies) < 1.5 * len(copies)
+    assert all({(r.x - 99.9) // (pr.BLOCK * side), (r.x + 99.9) // (pr.BLOCK * side)} <= set(r.i) for r in copies)
