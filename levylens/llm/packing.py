@@ -11,21 +11,37 @@ has room left, whatever the lengths are.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from ..session import checkpoint_root
+from .bytetext import joined_bytes, row_slices
 
 SHARD_TOKENS = 1 << 20
-REMEMBERED = 400_000  # words whose ids a task keeps
+TEXT_BYTES = 16 << 20  # of text that a task encodes at a time
 K1, B = 1.2, 0.75
+# How a tokenizer must prepare texts for its words to be encoded by rank, and the same rules for Latin words in lower case.
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+WORD_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+PLAIN_WORD = "^[!-;=-~À-ÿ]*$"  # without "<", as special tokens begin with it
 PIECES = "doc_id long, place long, start long, doc_tokens long, ids binary"
 
 
@@ -34,40 +50,103 @@ def id_type(tokenizer: str, end_id: int) -> str:
     return "H" if max(Tokenizer.from_file(tokenizer).get_vocab().values(), default=0) < 1 << 16 > end_id else "I"
 
 
+def word_ranks(path: str) -> dict[bytes, int] | None:
+    """The vocabulary as ranks of byte strings, where a space ends a word, or None if ranks alone can't tell how it joins bytes.
+
+    They can if ids grow in the order of merges and the parts of each entry, joined by rank, are those of its own merge.
+    """
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    model = found["model"]
+    end = model.get("end_of_word_suffix")
+    if ({k: found[k] for k in WORD_RULES} != WORD_RULES or found["truncation"] or found["padding"]
+            or not all(t["content"].startswith("<") for t in found["added_tokens"]) or model["type"] != "BPE" or not end
+            or any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"))):
+        return None
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(c): b for b, c in [*zip(plain, plain), *zip(sorted({*range(256)}.difference(plain)), range(256, 512))]}
+
+    def raw(token: str) -> bytes:
+        return bytes(map(byte_of.__getitem__, token.removesuffix(end))) + b" " * token.endswith(end)
+
+    ranks = {raw(t): i for t, i in model["vocab"].items()}
+    merges = [(raw(a), raw(b)) for a, b in (m.split(" ") if isinstance(m, str) else m for m in model["merges"])]
+    ids = [ranks[a + b] for a, b in merges]
+    single = [ranks.get(bytes([b]) + e, len(ranks)) for b in range(256) for e in (b"", b" ")]
+    if len(ranks) != len(merges) + 512 or max(single) >= min(ids, default=0) or ids != sorted(set(ids)):
+        return None
+    for (a, b), own in zip(merges, ids):
+        parts = [(a + b)[i:i + 1] for i in range(len(a + b))]
+        if parts[-1] == b" ":
+            parts[-2:] = [parts[-2] + b" "]
+        while len(parts) > 2:
+            rank, i = min((ranks.get(x + y, own), i) for i, (x, y) in enumerate(zip(parts, parts[1:])))
+            if rank >= own:
+                return None
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        if parts != [a, b]:
+            return None
+    return ranks
+
+
 class WordEncoder:
     """Token ids of texts as integers of type ``code``, encoding each distinct word once.
 
-    For tokenizers that never join characters across white space, such as those that drop it.
+    For tokenizers that never join characters across white space, such as those that drop it. Words of Latin letters,
+    digits and punctuation are joined by ranks where the vocabulary allows it, which is several times faster.
     Words are encoded in one thread, as Spark already runs a task on each core.
     """
 
-    def __init__(self, path: str, code: str):
+    def __init__(self, path: str, code: str, ranks: dict[bytes, int] | None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.code, self.known = Tokenizer.from_file(path), code, {}
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
-        new = list({w for words in split for w in words}.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list({w for words in split for w in words})
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(part, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.path, self.code = path, code
+        self.ranked = ranks and Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        ids, starts, sizes = self.word_ids(words.dictionary)
+        own = words.indices.to_numpy()
+        n = sizes[own]
+        ends = np.r_[0, np.cumsum(n)]
+        data = ids[np.arange(ends[-1]) + np.repeat(starts[own] - ends[:-1], n)].tobytes()
+        cuts = (ends[np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]] * array(self.code).itemsize).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and where those of each word start and how many they are."""
+        plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self.ranked)
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        ids = np.zeros(0, self.code)
+        if plain.any():
+            lines = joined_bytes(words.filter(pa.array(plain)))[0].tobytes().decode().lower()
+            ids = self.ranked.encode_to_numpy(WORD_PARTS.sub(r"\g<0> ", lines)).astype(self.code)
+            ends = np.flatnonzero(ids == self.ranked.encode_single_token(b"\n"))  # no word holds a line feed
+            starts[plain] = np.r_[0, ends[:-1] + 1]
+            sizes[plain] = ends - starts[plain]
+        other = words.filter(pa.array(~plain)).to_pylist()
+        found = [array(self.code, e.ids) for i in range(0, len(other), 10_000)
+                 for e in self.tokenizer.encode_batch_fast(other[i:i + 10_000], add_special_tokens=False)]
+        sizes[~plain] = [*map(len, found)]
+        starts[~plain] = len(ids) + np.cumsum(sizes[~plain]) - sizes[~plain]
+        return np.concatenate([ids, np.frombuffer(b"".join(found), self.code)]), starts, sizes
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, code: str, end_id: int, size: int) -> DataFrame:
     """Pieces of at most ``size`` tokens: ``doc_id``, its ``place``, ``start``, ``doc_tokens`` and ``ids`` (integers of type ``code``)."""
     end, width = array(code, [end_id]).tobytes(), array(code).itemsize
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer, code)
+        encode = WordEncoder(tokenizer, code, ranks.value)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
+            for part in row_slices(batch, "text", TEXT_BYTES):
                 rows, starts, totals, ids = [], [], [], []
-                for row, found in enumerate(encode(part["text"].to_pylist())):
+                for row, found in enumerate(encode(part["text"])):
                     found += end
                     for i in range(0, len(found), width * size):
                         rows.append(row)

@@ -1,8 +1,10 @@
 """Packing as an exact round trip through the tokenizer, with odd and very long rows."""
 
+import json
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,6 +53,27 @@ def test_each_token_is_packed_once(spark, vocabulary):
     assert short <= 1 + round(sum(r.length for r in got) / 40_000)
 
 
+def test_latin_words_are_joined_by_rank(vocabulary):
+    texts = ["Unheard-of wordlings, don't they're IT'S 'sun 12345 ÀÉ×÷ÿ ß!?", "aaaaaaa banananana\tmississippississippi", *filter(None, TEXTS[7:])]
+    want = [e.ids for e in Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)]
+    encoder = packing.WordEncoder(vocabulary, "H", packing.word_ranks(vocabulary))
+    encoder.tokenizer = None
+    assert [np.frombuffer(x, "H").tolist() for x in encoder(pa.array(texts))] == want
+
+
+def test_ranks_need_a_vocabulary_in_the_order_of_merges(vocabulary, tmp_path):
+    with open(vocabulary, encoding="utf-8") as file:
+        found = json.load(file)
+    vocab, merges = found["model"]["vocab"], found["model"]["merges"]
+    (a, b), (c, d) = merges[0], merges[1]
+    vocab[a + b], vocab[c + d] = vocab[c + d], vocab[a + b]
+    changed = tmp_path / "changed.json"
+    changed.write_text(json.dumps(found))
+    assert packing.word_ranks(vocabulary) and packing.word_ranks(str(changed)) is None
+    want = Tokenizer.from_file(str(changed)).encode("in the thin", add_special_tokens=False).ids
+    assert np.frombuffer(packing.WordEncoder(str(changed), "H", None)(pa.array(["in the thin"]))[0], "H").tolist() == want
+
+
 def test_scores_match_bm25_and_neighbours_join_their_seed():
     rng = np.random.default_rng(1)
     pieces = [rng.integers(0, 50, rng.integers(1, 60)) for _ in range(30)]
