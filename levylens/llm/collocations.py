@@ -5,7 +5,7 @@ from running sums. Fingerprints are counted by a shuffle, short runs first; a lo
 only if the shorter runs in it are frequent. Tasks know the frequent ones by a bit map of fixed size,
 which may let a rare run pass but never stops a frequent one. In the end each task points every
 remaining fingerprint to one of its occurrences, compares the others with the text there, and
-writes out that text alone; a last shuffle sums the counts by text, so they are exact.
+sends that text alone, in lists by range of fingerprints; each range is then summed by text, so counts are exact.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ from .bytetext import joined_bytes, parts, span_hashes
 
 PART_BYTES = 1 << 20
 FILTER_BITS = 27
-COUNT_BITS = 40  # upper bits by which fingerprints are counted; runs that share them can only let each other pass
-HELD = 200_000  # phrases that a task sums up before it sends them on
+COUNT_BITS = 36  # upper bits by which fingerprints are counted; runs that share them can only let each other pass
+RANGE_BITS = 10  # upper bits that are the same in fingerprints counted together
+HELD = 400_000  # phrases that a task keeps before it sums them up, and sends them on if half as many are left
+PHRASES = {"range": "long", "lang": "string", "phrase": "string", "size": "long", "n": "long", "doc_id": "long", "at": "long"}
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACES, BREAKS = np.frombuffer(b" \t", np.uint8), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
@@ -56,6 +59,14 @@ class Words:
         hashes = span_hashes(self.written.astype(np.uint64) + np.uint64(1), self.offsets[:-1], self.offsets[1:])
         self.values = mixed(hashes + seeds[self.text])
 
+    def written_at(self, first: np.ndarray, size: int) -> pa.Array:
+        """The texts of the runs of ``size`` words from each of ``first`` on."""
+        start = self.offsets[first]
+        n = self.offsets[first + size] - 1 - start
+        ends = np.r_[0, np.cumsum(n)]
+        data = self.written[np.arange(ends[-1]) + np.repeat(start - ends[:-1], n)]
+        return pa.Array.from_buffers(pa.string(), len(n), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
     def phrases(self, longest: int, frequent: np.ndarray, new: Iterable[int] = ()) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per length: first words and fingerprints of the runs that may be frequent.
 
@@ -112,24 +123,53 @@ def words_of(batch: pa.RecordBatch) -> Iterator[tuple[Words, pa.Array]]:
         yield Words(data[start:stop], ends - start, seeds[langs.indices.to_numpy()]), langs
 
 
-def fingerprint_counts(texts: DataFrame, new: tuple[int, ...], frequent: np.ndarray) -> DataFrame:
-    """``fingerprint`` (its upper ``COUNT_BITS``) and occurrences ``n`` of the runs of ``new`` lengths."""
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones; upper bytes are mostly zero, so they compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(numbers: bytes) -> np.ndarray:
+    return np.frombuffer(numbers, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
+def with_frequent(frequent: np.ndarray, texts: DataFrame, new: tuple[int, ...], least: int) -> np.ndarray:
+    """The bit map with the runs of ``new`` lengths that occur ``least`` times or more; its size bounds what reaches the driver.
+
+    Tasks send the upper ``COUNT_BITS`` of their fingerprints in order, as differences, by ranges that are summed up one by one.
+    """
     known = texts.sparkSession.sparkContext.broadcast(frequent)
+    inner = COUNT_BITS - RANGE_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [counted(np.concatenate([f for size, _, f in words.phrases(new[-1], known.value, new) if size in new])
-                            >> np.uint64(64 - COUNT_BITS))
+            held = [np.unique(np.concatenate([f for size, _, f in words.phrases(new[-1], known.value, new) if size in new])
+                              >> np.uint64(64 - COUNT_BITS), return_counts=True)
                     for words, _ in words_of(batch)]
             if held:
                 keys, n = counted(*map(np.concatenate, zip(*held)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
-
-    return texts.mapInArrow(count, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+                cuts = np.searchsorted(keys, np.arange(1, 1 << RANGE_BITS, dtype=np.uint64) << np.uint64(inner))
+                steps = [packed(np.diff(k & np.uint64((1 << inner) - 1), prepend=np.uint64(0))) for k in np.split(keys, cuts)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(1 << RANGE_BITS), "int32"), pa.array(steps), pa.array(map(packed, np.split(n, cuts)))],
+                                                 ["range", "steps", "n"])
+
+    def total(table: pa.Table) -> pa.Table:
+        keys, n = counted(np.concatenate([np.cumsum(unpacked(x)) for x in table["steps"].to_pylist()]),
+                          np.concatenate([*map(unpacked, table["n"].to_pylist())]))
+        bits = np.zeros(1 << FILTER_BITS - RANGE_BITS, bool)
+        bits[keys[n >= least] >> COUNT_BITS - FILTER_BITS] = True
+        return pa.table({"range": table["range"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    found = texts.mapInArrow(count, "range int, steps binary, n binary").groupBy("range").applyInArrow(total, "range int, bits binary").toArrow()
+    known.unpersist()
+    frequent = frequent.copy()
+    ranges = frequent.reshape(1 << RANGE_BITS, -1)
+    for at, bits in zip(found["range"].to_pylist(), found["bits"].to_pylist()):
+        ranges[at] |= np.frombuffer(bits, np.uint64)
+    return frequent
 
 
 def mark(frequent: np.ndarray, fingerprints: DataFrame) -> np.ndarray:
-    """The bit map with more fingerprints in it; its size bounds what reaches the driver."""
+    """The bit map with the upper ``COUNT_BITS`` of more fingerprints in it."""
     place = F.shiftright("fingerprint", COUNT_BITS - FILTER_BITS)
     rows = fingerprints.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
@@ -147,40 +187,64 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFr
     frequent = np.zeros(1 << FILTER_BITS - 6, np.uint64)
     for new in ((1,), (2,), tuple(range(3, longest + 1))):
         if new and new[-1] <= longest:
-            frequent = mark(frequent, fingerprint_counts(texts, new, frequent).where(F.col("n") >= least))
+            frequent = with_frequent(frequent, texts, new, least)
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, str | None, int], list[int]] = {}
-
-        def sums() -> pa.RecordBatch:
-            columns = [*zip(*held), *zip(*held.values())] or [()] * 6
-            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, ("string", "string", *["int64"] * 4))],
-                                              ["lang", "phrase", "size", "n", "doc_id", "at"])
-
+        held, rows = [], 0
         for batch in batches:
-            ids, (_, ends), done = batch["doc_id"].to_pylist(), joined_bytes(batch["text"]), 0
+            ids, (_, ends), done = batch["doc_id"], joined_bytes(batch["text"]), 0
             for words, langs in words_of(batch):
-                names, codes = langs.dictionary.to_pylist(), langs.indices.to_numpy()
-                for lang, n in zip(names, np.bincount(codes[words.text], minlength=len(names)).tolist()):
-                    held.setdefault((lang, None, 0), [0, None, None])[0] += n
-                written = words.written.tobytes()
+                codes, names = langs.indices.to_numpy(), langs.dictionary
+                total = np.bincount(codes[words.text], minlength=len(names))
+                held.append(found_phrases(np.zeros(len(names)), names, pa.nulls(len(names), "string"), 0, total, pa.nulls(len(names), "int64"), None))
                 for size, first, found in words.phrases(longest, known.value):
                     for one, times in words.distinct(size, first, found):
                         text = words.text[one]
-                        at = words.starts[one] + done - np.r_[0, ends][text]
-                        for lang, start, stop, n, t, a in zip(*(x.tolist() for x in (
-                                codes[text], words.offsets[one], words.offsets[one + size], times, text, at))):
-                            held.setdefault((names[lang], written[start:stop - 1].decode(), size), [0, ids[t], a])[0] += n
-                if len(held) > HELD:
-                    yield sums()
-                    held.clear()
+                        held.append(found_phrases(
+                            span_hashes(words.values, one, one + size) >> np.uint64(64 - RANGE_BITS), names.take(pa.array(codes[text])), words.written_at(one, size),
+                            size, times, ids.take(pa.array(text)), words.starts[one] + done - np.r_[0, ends][text]))
+                        rows += len(one)
+                if rows > HELD:
+                    held = [summed(held)]
+                    rows = len(held[0])
+                    if rows > HELD // 2:
+                        yield by_range(held.pop())
+                        rows = 0
                 done += words.length
-        yield sums()
+        if held:
+            yield by_range(summed(held))
+
+    def total(table: pa.Table) -> pa.Table:
+        table = summed([pa.table({c: pc.list_flatten(table[c]) for c in PHRASES})])
+        return table.filter((pc.field("n") >= least) | (pc.field("size") == 0)).drop_columns("range")
+
+    lists = ", ".join(f"{c} array<{kind}>" for c, kind in PHRASES.items())
+    return texts.mapInArrow(write, f"part int, {lists}").groupBy("part").applyInArrow(
+        total, ", ".join(f"{c} {kind}" for c, kind in PHRASES.items() if c != "range"))
+
+
+def found_phrases(ranges: np.ndarray, langs: pa.Array, phrases: pa.Array, size: int, n: np.ndarray, ids: pa.Array, at: np.ndarray | None) -> pa.Table:
+    """Phrases of one size, each with its range, occurrences ``n`` and the place of one of them."""
+    places = pa.nulls(len(n), "int64") if at is None else pa.array(at, "int64")
+    return pa.table([pa.array(ranges.astype(np.int64)), langs, phrases, pa.array(np.full(len(n), size)), pa.array(n, "int64"), ids, places], [*PHRASES])
+
+
+def summed(tables: list[pa.Table]) -> pa.Table:
+    """One row per phrase with the sum of ``n`` and its first occurrence."""
+    first = pc.ScalarAggregateOptions(skip_nulls=False)
+    found = pa.concat_tables(tables).sort_by([("doc_id", "ascending"), ("at", "ascending")]).group_by(
+        ["range", "lang", "phrase", "size"], use_threads=False).aggregate([("n", "sum"), ("doc_id", "first", first), ("at", "first", first)])
+    return found.select(["range", "lang", "phrase", "size", "n_sum", "doc_id_first", "at_first"]).rename_columns([*PHRASES])
+
 
-    found = texts.mapInArrow(write, "lang string, phrase string, size long, n long, doc_id long, at long")
-    sums = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "at")).alias("seen"))
-    return sums.where((F.col("n") >= least) | (F.col("size") == 0)).select("lang", "phrase", "size", "n", "seen.*")
+def by_range(phrases: pa.Table) -> pa.RecordBatch:
+    """A row per range with lists of its phrases."""
+    phrases = phrases.sort_by([("range", "ascending"), ("phrase", "ascending")]).combine_chunks()
+    parts, starts = np.unique(phrases["range"].to_numpy(), return_index=True)
+    offsets = pa.array(np.r_[starts, len(phrases)], "int32")
+    columns = [pa.ListArray.from_arrays(offsets, c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c) for c in phrases.columns]
+    return pa.RecordBatch.from_arrays([pa.array(parts, "int32"), *columns], ["part", *PHRASES])
 
 
 def joined(words: Column | str, start: Column, length: Column) -> Column:
@@ -221,4 +285,4 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100, longest: in
     occur. Returns ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``; ties go by ``a``, then by text.
     """
     checkpoint_root(docs.sparkSession)
-    return ranked(phrase_counts(docs, least, longest).checkpoint(), top)
+    return ranked(phrase_counts(docs, least, longest).select("lang", "phrase", "size", "n").checkpoint(), top)

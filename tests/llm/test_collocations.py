@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,28 @@ def test_colliding_fingerprints_are_told_apart():
     assert found == [(0, 3), (1, 2), (3, 1)]
 
 
+def test_packed_numbers_come_back():
+    numbers = np.array([0, 1, 255, 256, 1 << 20, (1 << 32) - 1])
+    assert collocations.unpacked(collocations.packed(numbers)).tolist() == numbers.tolist()
+    assert collocations.unpacked(collocations.packed(numbers[:0])).tolist() == []
+
+
+def test_only_frequent_runs_are_marked(spark):
+    docs = spark.createDataFrame([(i, f"often here w{i}", "en") for i in range(40)], "doc_id long, text string, lang string").repartition(4)
+    marked = collocations.with_frequent(np.zeros(1 << collocations.FILTER_BITS - 6, np.uint64), docs, (1,), 40)
+    assert np.bitwise_count(marked).sum() == 2
+
+
+def test_phrases_are_sent_by_range():
+    n = 50_000
+    ranges = np.arange(n) % 7
+    table = collocations.found_phrases(ranges, pa.array(["en"] * n), pa.array([f"a {i // 2}" for i in range(n)]), 2, np.ones(n), pa.array(range(n)), ranges)
+    sent = collocations.by_range(table)
+    assert sent["part"].to_pylist() == [*range(7)]
+    assert sum(map(len, sent["phrase"].to_pylist())) == n
+    assert all(set(r) == {part} for part, r in zip(sent["part"].to_pylist(), sent["range"].to_pylist()))
+
+
 def test_scores_beyond_64_bits(spark):
     big = 3 * 10 ** 15
     counts = spark.createDataFrame(
